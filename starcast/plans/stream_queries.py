@@ -1,7 +1,64 @@
-"""Streaming queries (in progress)."""
+"""Named streaming queries: each runs its stream over a data folder to the end and returns the table.
 
-def _todo(spark, data_dir):
-    raise NotImplementedError
+Every run uses a fresh output folder (with its stream checkpoint) under the
+session's output location, so the result reflects the whole input; the jobs
+in ``starcast.streaming.jobs`` resume from a kept checkpoint when reused.
+"""
 
-stream_ingest_lines = stream_clean_catalog = stream_category_daily_ratings = _todo
-stream_latest_listing = stream_repeated_app_alerts = _todo
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starcast.session import output_dir, run_token
+from starcast.streaming import jobs
+
+LISTINGS = "app_listings.parquet"
+LINES = "listing_lines.parquet"
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return output_dir(spark, f"{name}/{run_token()}")
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.table_stream(spark, data_dir, jobs.LISTING_SCHEMA, LISTINGS)
+
+
+def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines parsed as they arrive; equals the batch ingest once all have arrived."""
+    out = _run_folder(spark, "stream_ingest_lines")
+    lines = jobs.table_stream(spark, data_dir, jobs.LINE_SCHEMA, LINES)
+    jobs.ingest_lines(lines, out, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/records").select(*jobs.RECORD_COLUMNS)
+
+
+def stream_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog kept current by app as listings stream in."""
+    out = _run_folder(spark, "stream_clean_catalog")
+    jobs.clean_catalog(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
+    from starcast.sources.listings import LISTING_COLUMNS
+
+    return spark.read.parquet(f"{out}/clean").select(*LISTING_COLUMNS)
+
+
+def stream_category_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and mean rating per category and crawl day, late records included."""
+    out = _run_folder(spark, "stream_category_daily_ratings")
+    jobs.category_daily_ratings(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/daily").select("category", "day", "listings", "rated", "mean_rating")
+
+
+def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's most recently crawled record, merged as records stream in."""
+    out = _run_folder(spark, "stream_latest_listing")
+    jobs.latest_listing(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/latest").select(
+        "app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"
+    )
+
+
+def stream_repeated_app_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps listed at least twice, with record count and two smallest row ids."""
+    out = _run_folder(spark, "stream_repeated_app_alerts")
+    jobs.repeated_app_alerts(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/repeated").select("app", "records", "first_row_id", "second_row_id")
