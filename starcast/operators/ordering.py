@@ -5,6 +5,7 @@ task. Instead rows are range-partitioned on the sort key (sampling balances
 the partitions even when one key value is very common, as long as the full
 key is unique), sorted inside each partition, and numbered there; a table of
 per-partition counts, one row per partition, gives each partition its offset.
+The numbered rows are materialized once so both uses see the same partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -19,7 +22,10 @@ def ordinal(df: DataFrame, order: list[Column], name: str = "position", partitio
     """``df`` plus ``name`` = 1..n in ``order``, which must be a strict total order."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Materialized once: recomputing would resample the range bounds from rows
+    # whose order inside shuffle partitions is not fixed, moving rows between
+    # partitions, so counts and ids would no longer line up.
+    ranged = materialize(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
