@@ -31,9 +31,26 @@ class CatalogStudy:
         self.seed = seed
         self.fraction = fraction
 
+    _registry: dict[tuple, "CatalogStudy"] = {}
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **kwargs) -> "CatalogStudy":
-        return cls(read_listings(spark, data_dir), **kwargs)
+        """The study of a data folder, shared by all queries of one session.
+
+        Stages are materialized on first use, so later queries on the same
+        folder and settings reuse them. ``forget()`` drops the shared studies,
+        for example after the input files were replaced.
+        """
+        listings = read_listings(spark, data_dir)
+        key = (id(spark), tuple(sorted(listings.inputFiles())), tuple(sorted(kwargs.items())))
+        study = cls._registry.get(key)
+        if study is None:
+            study = cls._registry[key] = cls(listings, **kwargs)
+        return study
+
+    @classmethod
+    def forget(cls) -> None:
+        cls._registry.clear()
 
     @property
     def spark(self) -> SparkSession:
