@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from starcast.functions.stats import chart_bin_center
+from starcast.session import materialize
 
 CURVE_SCHEMA = StructType(
     [StructField("index", IntegerType()), StructField("x0", DoubleType()), StructField("fit", DoubleType())]
@@ -70,9 +71,14 @@ def local_quadratic(
     when fewer than three distinct x have positive weight.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), w.alias("_m")
+    # Points sharing an x add up: the fit needs, per distinct x, the total
+    # multiplicity and the multiplicity-weighted sum of y.
+    pts = (
+        points.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .groupBy(F.col(x).cast("double").alias("_x"))
+        .agg(F.sum(w).alias("_m"), F.sum(w * F.col(y).cast("double")).alias("_my"))
     )
+    pts = materialize(pts)
     stats = pts.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"), F.sum("_m").alias("n")).first()
     spark = points.sparkSession
     if stats is None or stats["lo"] is None:
@@ -94,12 +100,12 @@ def local_quadratic(
     # At most n_eval rows.
     local = grid.join(F.broadcast(bandwidth), "index")
     u = F.col("_d") / F.col("_h")
-    tricube = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(u, 3), 3) * F.col("_m")).otherwise(F.lit(0.0))
+    tricube = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
     v = (F.col("_x") - F.col("x0")) / F.col("_h")
     local = local.withColumn("_w", tricube).withColumn("_v", v)
-    sums = [F.sum(F.col("_w") * F.pow(F.col("_v"), k)).alias(f"s{k}") for k in range(5)]
-    sums += [F.sum(F.col("_w") * F.pow(F.col("_v"), k) * F.col("_y")).alias(f"t{k}") for k in range(3)]
-    support = F.count_distinct(F.when(F.col("_w") > 0, F.col("_x"))).alias("support")
+    sums = [F.sum(F.col("_w") * F.col("_m") * F.pow(F.col("_v"), k)).alias(f"s{k}") for k in range(5)]
+    sums += [F.sum(F.col("_w") * F.col("_my") * F.pow(F.col("_v"), k)).alias(f"t{k}") for k in range(3)]
+    support = F.count_if(F.col("_w") > 0).alias("support")
     agg = local.groupBy("index", "x0").agg(*sums, support)
     s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
     t0, t1, t2 = (F.col(f"t{k}") for k in range(3))

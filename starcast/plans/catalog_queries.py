@@ -177,8 +177,7 @@ def reviews_installs_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installs_count_trend(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """LOESS curve of app count against install tier over the install distribution."""
-    points = materialize(dist.installs_distribution(_clean(spark, data_dir), k))
-    return dist.local_quadratic(points, "installs", "count")
+    return dist.local_quadratic(dist.installs_distribution(_clean(spark, data_dir), k), "installs", "count")
 
 
 def reviews_installs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +186,7 @@ def reviews_installs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Apps are first counted per distinct (reviews, installs) pair, so the curve
     costs one pass over the catalog and then work in the number of pairs.
     """
-    pairs = materialize(reviews_installs_pairs(spark, data_dir))
-    return dist.local_quadratic(pairs, "reviews", "installs", weight="count")
+    return dist.local_quadratic(reviews_installs_pairs(spark, data_dir), "reviews", "installs", weight="count")
 
 
 def category_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
