@@ -53,6 +53,35 @@ def group_size_histogram(df: DataFrame, key: str, bins: int = 30) -> DataFrame:
     return chart_histogram(sizes, "x", bins)
 
 
+def _qth_distance(grid: DataFrame, q: float, spread: float, buckets: int = 1024) -> DataFrame:
+    """Per evaluation index, the smallest distance ``_d`` whose cumulative multiplicity reaches q.
+
+    Distances are first counted in ``buckets`` equal-width bands per index (an
+    aggregation); only the rows of the band where the running total crosses q
+    are then sorted, so the window sees a small fraction of the rows.
+    """
+    width = spread / buckets if spread > 0 else 1.0
+    banded = grid.withColumn("_band", F.least(F.floor(F.col("_d") / F.lit(width)), F.lit(buckets)).cast("int"))
+    bands = banded.groupBy("index", "_band").agg(F.sum("_m").alias("_bm"))
+    upto = Window.partitionBy("index").orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    bands = bands.withColumn("_cum", F.sum("_bm").over(upto)).withColumn("_before", F.col("_cum") - F.col("_bm"))
+    # At most n_eval rows: the first band per index where the running total reaches q.
+    crossing = (
+        bands.filter(F.col("_cum") >= q)
+        .groupBy("index")
+        .agg(F.min(F.struct("_band", "_before")).alias("_c"))
+        .select("index", F.col("_c._band").alias("_band"), F.col("_c._before").alias("_before"))
+    )
+    inside = banded.join(F.broadcast(crossing), ["index", "_band"])
+    nearest = Window.partitionBy("index").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        inside.withColumn("_run", F.col("_before") + F.sum("_m").over(nearest))
+        .filter(F.col("_run") >= q)
+        .groupBy("index")
+        .agg(F.min("_d").alias("_h"))
+    )
+
+
 def local_quadratic(
     points: DataFrame,
     x: str,
@@ -90,13 +119,7 @@ def local_quadratic(
     index = F.explode(F.sequence(F.lit(1), F.lit(count))).alias("index")
     x0 = F.when(F.col("index") == n_eval, F.lit(hi)).otherwise(F.lit(lo) + (F.col("index") - 1) * F.lit(step))
     grid = pts.select("*", index).withColumn("x0", x0).withColumn("_d", F.abs(F.col("_x") - F.col("x0")))
-    nearest = Window.partitionBy("index").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    bandwidth = (
-        grid.withColumn("_cum", F.sum("_m").over(nearest))
-        .filter(F.col("_cum") >= q)
-        .groupBy("index")
-        .agg(F.min("_d").alias("_h"))
-    )
+    bandwidth = _qth_distance(grid, q, hi - lo)
     # At most n_eval rows.
     local = grid.join(F.broadcast(bandwidth), "index")
     u = F.col("_d") / F.col("_h")

@@ -109,6 +109,10 @@ class StagewiseFit:
     def add(self, factor: str, lam: float) -> DataFrame:
         """Fit ``factor`` at penalty ``lam`` on the current residuals and subtract it."""
         table, size = materialize_counted(effect_table(self.residuals, factor, lam))
+        return self.add_table(factor, lam, table, size)
+
+    def add_table(self, factor: str, lam: float, table: DataFrame, size: int) -> DataFrame:
+        """Record an already fitted effect table (level, n, effect) and subtract it."""
         self.model.factors.append(factor)
         self.model.lambdas.append(float(lam))
         self.model.tables.append(table)

@@ -91,11 +91,15 @@ def holdout_split(
     fraction: float = 0.1,
     seed: int = 1,
     key: str = "row_id",
+    breaks: list[float] | None = None,
 ) -> DataFrame:
-    """Clean rows plus ``stratum``, ``side`` ('holdout'/'training') and ``moved``; materialized."""
-    breaks = rating_breaks(clean, target)
+    """Clean rows plus ``stratum``, ``side`` ('holdout'/'training') and ``moved``; materialized.
+
+    ``breaks`` may pass already computed ``rating_breaks``.
+    """
+    breaks = rating_breaks(clean, target) if breaks is None else breaks
     rows = clean.withColumn("stratum", stratum_of(F.col(target), breaks))
-    drawn = draw_candidates(rows, key, seed, fraction)
+    drawn = materialize(draw_candidates(rows, key, seed, fraction))
     # Rows outside the candidate set, per level of every factor, in one long table.
     pairs = F.explode(
         F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors])

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.effects import FACTORS, RESIDUAL, StagewiseFit, AdditiveModel, residuals_after, subtract_effect
+from starcast.operators.effects import FACTORS, RESIDUAL, AdditiveModel, StagewiseFit, residuals_after, subtract_effect
+from starcast.session import materialize_counted
 
 GRID_SIZE = 1601
 GRID_STEP = 0.25
@@ -34,21 +35,30 @@ class Stage:
     curve: DataFrame
 
 
+def level_sums(train_residuals: DataFrame, factor: str) -> DataFrame:
+    """Per level of ``factor``: training residual sum ``_s`` and row count ``_n``.
+
+    Both the sweep and the effect table at the chosen penalty are projections
+    of this one aggregation.
+    """
+    return train_residuals.groupBy(factor).agg(F.sum(RESIDUAL).alias("_s"), F.count(F.lit(1)).alias("_n"))
+
+
 def lambda_curve(
-    train_residuals: DataFrame,
+    train_residuals: DataFrame | None,
     holdout_residuals: DataFrame,
     factor: str,
     grid_size: int = GRID_SIZE,
     grid_step: float = GRID_STEP,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """(lam, rmse) for each grid value: holdout RMSE after adding ``factor`` at that penalty.
 
     RMSE is null when a holdout row has no residual or a holdout level is absent
-    from training, since such a row gets no prediction.
+    from training, since such a row gets no prediction. ``sums`` may pass the
+    training ``level_sums`` when they are already computed.
     """
-    train = train_residuals.groupBy(factor).agg(
-        F.sum(RESIDUAL).alias("_s"), F.count(F.lit(1)).alias("_n")
-    )
+    train = sums if sums is not None else level_sums(train_residuals, factor)
     hold = holdout_residuals.groupBy(factor).agg(
         F.count(RESIDUAL).alias("_m"),
         F.avg(RESIDUAL).alias("_e"),
@@ -58,19 +68,23 @@ def lambda_curve(
     # Both sides hold one row per level, so a plain join of the two aggregates is cheap.
     stats = hold.join(train.withColumnRenamed(factor, "_lk"), hold[factor].eqNullSafe(F.col("_lk")), "left")
     grid = F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1)))
-    points = stats.withColumn("_i", grid).withColumn("lam", F.col("_i") * F.lit(grid_step))
+    points = stats.select(grid.alias("_i"), "_s", "_n", "_m", "_e", "_v", "_missing")
+    # One filler row per grid value keeps every penalty in the result even for
+    # an empty holdout; its nulls and zero count leave the sums unchanged.
+    spark = holdout_residuals.sparkSession
+    filler = spark.range(grid_size).select(
+        F.col("id").cast("int").alias("_i"),
+        *[F.lit(None).cast(t).alias(c) for c, t in [("_s", "double"), ("_n", "bigint")]],
+        F.lit(0).cast("bigint").alias("_m"),
+        *[F.lit(None).cast("double").alias(c) for c in ["_e", "_v"]],
+        F.lit(0).cast("bigint").alias("_missing"),
+    )
+    points = points.unionByName(filler).withColumn("lam", F.col("_i") * F.lit(grid_step))
     effect = F.col("_s") / (F.col("_n") + F.col("lam"))
     sq = F.col("_m") * (F.col("_v") + F.pow(F.col("_e") - effect, 2))
     unscored = F.sum(F.col("_missing")) + F.count_if(F.col("_n").isNull() & (F.col("_m") > 0))
-    per_lam = points.groupBy("_i").agg(
-        F.when(unscored > 0, F.lit(None).cast("double")).otherwise(F.sqrt(F.try_divide(F.sum(sq), F.sum("_m")))).alias("rmse")
-    )
-    spark = train_residuals.sparkSession
-    full = spark.range(grid_size).select(F.col("id").alias("_i"))
-    return (
-        full.join(per_lam, "_i", "left")
-        .select((F.col("_i") * F.lit(grid_step)).alias("lam"), F.col("rmse").cast("double").alias("rmse"))
-    )
+    rmse = F.when(unscored > 0, F.lit(None).cast("double")).otherwise(F.sqrt(F.try_divide(F.sum(sq), F.sum("_m"))))
+    return points.groupBy("lam").agg(rmse.cast("double").alias("rmse"))
 
 
 def best_lambda(curve: DataFrame) -> tuple[float, float | None]:
@@ -87,19 +101,21 @@ class Tuning:
     stages: list[Stage]
     model: AdditiveModel
 
-    def table(self, spark) -> DataFrame:
-        """(stage, factor, lambda, rmse) rows."""
-        from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-        schema = StructType(
-            [
-                StructField("stage", IntegerType()),
-                StructField("factor", StringType()),
-                StructField("lambda", DoubleType()),
-                StructField("rmse", DoubleType()),
-            ]
-        )
-        return spark.createDataFrame([(s.stage, s.factor, s.lam, s.rmse) for s in self.stages], schema)
+    def table(self) -> DataFrame:
+        """(stage, factor, lambda, rmse) rows, read off each stage's curve at its chosen penalty."""
+        parts = [
+            s.curve.filter(F.col("lam") == F.lit(s.lam)).select(
+                F.lit(s.stage).cast("int").alias("stage"),
+                F.lit(s.factor).alias("factor"),
+                F.col("lam").alias("lambda"),
+                F.col("rmse"),
+            )
+            for s in self.stages
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 def tune(
@@ -116,9 +132,13 @@ def tune(
     hold = residuals_after(holdout.select(target, *factors), target, fitter.mu)
     stages: list[Stage] = []
     for i, f in enumerate(factors, start=1):
-        curve = lambda_curve(fitter.residuals, hold, f, grid_size, grid_step).cache()
+        sums, n_levels = materialize_counted(level_sums(fitter.residuals, f))
+        curve = lambda_curve(None, hold, f, grid_size, grid_step, sums=sums).cache()
         lam, err = best_lambda(curve)
         stages.append(Stage(i, f, lam, err, curve))
-        table = fitter.add(f, lam)
-        hold = subtract_effect(hold, table, f, fitter.model.sizes[-1])
+        table = sums.select(
+            f, F.col("_n").alias("n"), (F.col("_s") / (F.col("_n") + F.lit(float(lam)))).alias("effect")
+        )
+        fitter.add_table(f, lam, table, n_levels)
+        hold = subtract_effect(hold, table, f, n_levels)
     return Tuning(stages, fitter.model)

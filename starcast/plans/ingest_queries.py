@@ -67,7 +67,7 @@ def catalog_rating_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(cleaning.quarantine(listings), f"{root}/quarantine")
     write_table(study.training, f"{root}/training")
     write_table(study.holdout, f"{root}/holdout")
-    write_table(study.tuning.table(spark), f"{root}/tuned_lambdas")
+    write_table(study.tuning.table(), f"{root}/tuned_lambdas")
     scored = study.tuned.transform(study.clean.select("row_id", "app", *study.factors, TARGET))
     write_table(scored, f"{root}/scored")
     board = leaderboard(study.holdout, study.plain, study.tuned, TARGET)

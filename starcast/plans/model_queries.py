@@ -89,7 +89,7 @@ def lambda_curve_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_lambdas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen penalty of each factor and the holdout RMSE at it."""
     study = CatalogStudy.from_folder(spark, data_dir)
-    return study.tuning.table(spark)
+    return study.tuning.table()
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ class CatalogStudy:
     @cached_property
     def split(self) -> DataFrame:
         """Clean rows with stratum, side and moved."""
-        return holdout_split(self.clean, TARGET, self.factors, self.fraction, self.seed)
+        return holdout_split(self.clean, TARGET, self.factors, self.fraction, self.seed, breaks=self.breaks)
 
     @property
     def training(self) -> DataFrame:
