@@ -32,6 +32,8 @@ LINE_SCHEMA = StructType(
 RECORD_COLUMNS = ["file_id", "line_no", *SOURCE_FIELDS, "n_fields"]
 # Records arrive at most this late in crawl time; state older than this is dropped.
 LATENESS = "21 days"
+# Hash buckets of a keyed table; a merge rewrites only the buckets a batch touches.
+BUCKETS = 64
 
 
 def table_stream(
@@ -64,7 +66,9 @@ def ingest_lines(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     return _start(records, write, checkpoint, available_now, "append")
 
 
-def clean_catalog(listings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def clean_catalog(
+    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep the clean catalog current: per app, the well-formed rated row with the smallest row_id.
 
     A smaller row_id arriving late replaces the stored row. Dropped rows go to
@@ -72,7 +76,7 @@ def clean_catalog(listings: DataFrame, out: str, checkpoint: str, available_now:
     """
     reason = F.when(malformed(), F.lit(MALFORMED)).when(~rated(), F.lit(UNRATED))
     tagged = listings.withColumn("reason", reason)
-    table = KeyedTable(f"{out}/clean", ["app"])
+    table = KeyedTable(f"{out}/clean", ["app"], buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -84,10 +88,12 @@ def clean_catalog(listings: DataFrame, out: str, checkpoint: str, available_now:
     return _start(tagged, write, checkpoint, available_now, "append")
 
 
-def latest_listing(listings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def latest_listing(
+    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep each app's most recently crawled record (ties by larger row_id) at ``out/latest``."""
     cols = ["app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"]
-    table = KeyedTable(f"{out}/latest", ["app"])
+    table = KeyedTable(f"{out}/latest", ["app"], buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select(*cols), ["scraped_at", "row_id"], "max")
@@ -100,7 +106,12 @@ def _utc_day(ts):
 
 
 def category_daily_ratings(
-    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, lateness: str = LATENESS
+    listings: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str = LATENESS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Per category and UTC crawl day: distinct listings, rated ones and their mean rating.
 
@@ -117,7 +128,7 @@ def category_daily_ratings(
         F.avg(F.when(usable, r)).alias("mean_rating"),
     )
     daily = daily.select("category", _utc_day(F.col("w.start")).alias("day"), "listings", "rated", "mean_rating")
-    table = KeyedTable(f"{out}/daily", ["category", "day"])
+    table = KeyedTable(f"{out}/daily", ["category", "day"], buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, ["listings", "rated"], "max")
@@ -156,7 +167,12 @@ def _track_repeats(key, frames, state):
 
 
 def repeated_app_alerts(
-    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, lateness: str = LATENESS
+    listings: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str = LATENESS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Flag apps when their second distinct record arrives.
 
@@ -173,7 +189,7 @@ def repeated_app_alerts(
     tracked = deduped.groupBy("app").applyInPandasWithState(
         _track_repeats, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    table = KeyedTable(f"{out}/repeated", ["app"])
+    table = KeyedTable(f"{out}/repeated", ["app"], buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

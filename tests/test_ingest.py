@@ -67,3 +67,34 @@ def test_manifest_status(spark):
     )
     out = {r.file_id: (r.status, r.listed_times, r.actual_rows) for r in reconcile_manifest(manifest, lines).collect()}
     assert out == {1: ("ok", 2, 2), 2: ("mismatch", 1, 0), 3: ("unknown", 1, 0), 4: ("missing", 1, 0), 5: ("unlisted", 0, 1)}
+
+
+def test_export_files_are_numbered_in_file_order(spark, scratch):
+    from starcast.sources.export_files import read_export_lines
+
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up export files: one with a byte-order mark and CRLF endings, one with a blank line.
+    files = {
+        "a.csv": ["\ufeff" + HEADER + "\r"] + [f"app{i},TOOLS,4.{i % 10},{i},1M,10+,Free,0,Teen,Tools,x,1,4.0 and up\r" for i in range(60)],
+        "b.csv": [HEADER, "z,GAMES,3.0,5,2M,\"1,000+\",Paid,$1.99,Teen,Arcade,y,2,5.0 and up", ""] + [f"b{i},GAMES,3.5,1,1M,10+,Free,0,Teen,Arcade,y,1,4.0 and up" for i in range(40)],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_export_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_path), {})[r.line_no] = r.line
+    for name, lines in files.items():
+        # The text source drops a byte-order mark at the start of a file.
+        want = {i + 1: line.removeprefix("\ufeff") for i, line in enumerate(lines)}
+        assert by_file[name] == want
+    records = parse_export_lines(read_export_lines(spark, folder))
+    assert records.count() == 60 + 41
+    assert records.filter(F.col("installs") == "1,000+").first().price == "$1.99"
