@@ -33,3 +33,25 @@ def chart_bin_center(x: Column, width: Column | float) -> Column:
     """
     w = width if isinstance(width, Column) else F.lit(float(width))
     return F.when(w == 0, x).otherwise(F.ceil(x / w - F.lit(0.5)).cast("double") * w)
+
+
+def round_half_even_exact(x: Column, digits: int = 1) -> Column:
+    """Round to ``digits`` decimals, ties to even, judged on the double's exact binary value.
+
+    Rounding the shortest decimal text of a double (as ``bround`` does) treats
+    a stored 4.35, really 4.3499999999999996..., as a tie and rounds it up.
+    Here t = x * 10^digits is computed with its exact rounding error e
+    (Dekker's two-product; 10^digits splits exactly), so t + e is compared with
+    the half-way point without error.
+    """
+    scale = float(10**digits)
+    p = x * F.lit(scale)
+    c = x * F.lit(134217729.0)
+    hi = c - (c - x)
+    lo = x - hi
+    e = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    k = F.floor(p).cast("double")
+    half = k + F.lit(0.5)
+    up = (p > half) | ((p == half) & (e > 0)) | ((p == half) & (e == 0) & (F.pmod(k, F.lit(2.0)) == 1))
+    r = F.when(p == k, p).when(up, k + 1).otherwise(k)
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(r / F.lit(scale))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.stats import round_half_even_exact
 from starcast.operators.evaluate import holdout_rmse, leaderboard, prediction_summary as summarize_predictions
 from starcast.operators.evaluate import residuals_by, top_rows
 from starcast.operators.split import HOLDOUT, split_strata as strata_table
@@ -152,8 +153,8 @@ def prediction_summary_rounded(spark: SparkSession, data_dir: str, n: int = 20)
         "position",
         "category",
         "n",
-        F.bround("avg_rating", 1).alias("avg_rating"),
-        F.bround("avg_prediction", 1).alias("avg_prediction"),
+        round_half_even_exact(F.col("avg_rating"), 1).alias("avg_rating"),
+        round_half_even_exact(F.col("avg_prediction"), 1).alias("avg_prediction"),
     )
 
 

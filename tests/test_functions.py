@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starcast.functions.numbers import parse_installs, parse_number, parse_whole
-from starcast.functions.stats import chart_bin_center, rmse
+from starcast.functions.stats import chart_bin_center, rmse, round_half_even_exact
 from starcast.functions.text import genre_tokens, installs_letter_or_comma_led, size_letter_led, type_has_nan
 from starcast.operators.audit import catalog_audit
 from starcast.operators.clean import clean_catalog, cleaning_funnel
@@ -88,6 +88,15 @@ def test_sort_nulls_last(spark):
     assert [r.v for r in df.orderBy(F.col("v").asc_nulls_last()).collect()] == [1, 2, None]
 
 
-def test_half_even_rounding(spark):
-    df = spark.createDataFrame([(4.25,), (4.26,)], "v double")
-    assert [r[0] for r in df.select(F.bround("v", 1)).collect()] == [4.2, 4.3]
+def test_half_even_rounding_on_exact_value(spark):
+    import decimal
+    import random
+
+    values = [4.25, 4.35, 4.45, 0.05, 2.5, 3.0, -4.35, 4.349999, 1e-9, 123456.75] + [
+        round(random.Random(i).uniform(0, 6), 3) for i in range(300)
+    ] + [n / d for n in range(1, 120) for d in (2, 4, 8, 20, 40)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(round_half_even_exact(F.col("v"), 1)).collect()]
+    want = [float(decimal.Decimal(v).quantize(decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN)) for v in values]
+    assert got == want
+    assert got[0] == 4.2 and got[1] == 4.3
