@@ -70,6 +70,11 @@ def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cleaning.clean_catalog(listings), f"{root}/clean")
 
 
+def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row that cleaning drops, with its reason: malformed, unrated or repeated app."""
+    return cleaning.quarantine(read_listings(spark, data_dir)).select(*LISTING_COLUMNS, "reason")
+
+
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rated_rows(read_listings(spark, data_dir))
 

@@ -98,3 +98,22 @@ def test_export_files_are_numbered_in_file_order(spark, scratch):
     records = parse_export_lines(read_export_lines(spark, folder))
     assert records.count() == 60 + 41
     assert records.filter(F.col("installs") == "1,000+").first().price == "$1.99"
+
+
+def test_rating_run_equals_leaderboard_of_numbered_records(spark, data_root, scratch):
+    from starcast.plans.ingest_queries import catalog_rating_run
+    from starcast.plans.model_queries import model_leaderboard
+    from starcast.sources.listings import LISTING_COLUMNS
+
+    odd = os.path.join(data_root, "odd")
+    records = parse_export_lines(spark.read.parquet(os.path.join(odd, "listing_lines.parquet"))).collect()
+    records.sort(key=lambda r: (r.file_id, r.line_no))
+    rows = [(i + 1, *[r[f] for f in SOURCE_FIELDS], None) for i, r in enumerate(records)]
+    schema = ", ".join(f"{c} {'bigint' if c == 'row_id' else 'timestamp' if c == 'scraped_at' else 'string'}" for c in LISTING_COLUMNS)
+    folder = os.path.join(scratch, "numbered")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, "app_listings.parquet"))
+    want = {r.step: r.rmse for r in model_leaderboard(spark, folder).collect()}
+    got = {r.step: r.rmse for r in catalog_rating_run(spark, odd).collect()}
+    assert sorted(got) == list(range(1, 8))
+    for step, value in want.items():
+        assert (value is None and got[step] is None) or abs(got[step] - value) < 1e-12
