@@ -70,9 +70,20 @@ def first_row_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -
 
 
 def clean_catalog(listings: DataFrame) -> DataFrame:
-    """One parsed row per app: its first well-formed, rated listing."""
-    first = first_row_per_key(rated_rows(listings), "app", "row_id", LISTING_COLUMNS)
-    return parse_fields(first)
+    """One parsed row per app: its first well-formed, rated listing.
+
+    The first row id of each app comes from a narrow aggregate (app, row_id)
+    that combines map-side, so a much-listed app costs one row per map task.
+    Rated rows are deduplicated by row id (collapsing re-deliveries before
+    any join) and kept when their id is an app's first. Nothing here packs
+    whole rows into one value, so later projections prune the columns read
+    and shuffled.
+    """
+    rated = rated_rows(listings)
+    first_ids = rated.groupBy("app").agg(F.min("row_id").alias("row_id")).select("row_id")
+    records = rated.dropDuplicates(["row_id"])
+    first = records.join(first_ids, "row_id", "left_semi")
+    return parse_fields(first.select(*LISTING_COLUMNS))
 
 
 def quarantine(listings: DataFrame) -> DataFrame:
