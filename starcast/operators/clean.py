@@ -15,7 +15,7 @@ exactly and a null name is one app. Exact re-deliveries of a record share its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import is_number_text, parse_installs, parse_number, parse_whole
@@ -57,33 +57,21 @@ def parse_fields(df: DataFrame) -> DataFrame:
 
 
 def first_row_per_key(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """The whole row with the smallest ``order`` value for each ``key`` (null is a key).
+    """The row with the smallest ``order`` value for each ``key`` (null is a key), as ``columns``.
 
-    A ``min`` over a struct led by the order column is a plain aggregate, so
-    Spark combines rows map-side before the shuffle and a key repeated across
-    the whole table costs one row per map task.
+    ``row_number() == 1`` over the key lets Spark keep only each key's first
+    row in every map task before the shuffle (a partial group limit), so a key
+    repeated across the whole table costs one row per task; and since no
+    whole row is packed into one value, later projections prune the columns
+    that are read and shuffled. Exact copies share ``order`` and one survives.
     """
-    fields = [order, *[c for c in columns if c != order]]
-    return df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_first")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in columns]
-    )
+    first = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc()))
+    return df.withColumn("_first", first).filter(F.col("_first") == 1).select(*columns)
 
 
 def clean_catalog(listings: DataFrame) -> DataFrame:
-    """One parsed row per app: its first well-formed, rated listing.
-
-    The first row id of each app comes from a narrow aggregate (app, row_id)
-    that combines map-side, so a much-listed app costs one row per map task.
-    Rated rows are deduplicated by row id (collapsing re-deliveries before
-    any join) and kept when their id is an app's first. Nothing here packs
-    whole rows into one value, so later projections prune the columns read
-    and shuffled.
-    """
-    rated = rated_rows(listings)
-    first_ids = rated.groupBy("app").agg(F.min("row_id").alias("row_id")).select("row_id")
-    records = rated.dropDuplicates(["row_id"])
-    first = records.join(first_ids, "row_id", "left_semi")
-    return parse_fields(first.select(*LISTING_COLUMNS))
+    """One parsed row per app: its first well-formed, rated listing."""
+    return parse_fields(first_row_per_key(rated_rows(listings), "app", "row_id", LISTING_COLUMNS))
 
 
 def quarantine(listings: DataFrame) -> DataFrame:
