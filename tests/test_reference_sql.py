@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from starcast.plans import catalog_queries, ingest_queries, model_queries
+from starcast.plans import catalog_queries, ingest_queries, model_queries, stream_queries
 from starcast.plans.reference_sql import reference_sql
 from tests.compare import compare, duckdb_result, spark_result
 
 SQL = reference_sql()
-MODULES = [catalog_queries, model_queries, ingest_queries]
+MODULES = [catalog_queries, model_queries, ingest_queries, stream_queries]
 
 
 def _query(name):
