@@ -61,4 +61,4 @@ def stream_repeated_app_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps listed at least twice, with record count and two smallest row ids."""
     out = _run_folder(spark, "stream_repeated_app_alerts")
     jobs.repeated_app_alerts(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/repeated").select("app", "records", "first_row_id", "second_row_id")
+    return jobs.repeated_apps(spark, out)

@@ -8,18 +8,17 @@ gives results with no loss and no duplicates across a stop and restart.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from starcast.functions.numbers import parse_number
 from starcast.operators.clean import MALFORMED, UNRATED, malformed, parse_fields, rated
 from starcast.sources.export_csv import ingest_rejects, parse_export_lines
 from starcast.sources.listings import LISTING_COLUMNS, SOURCE_FIELDS
-from starcast.streaming.keyed_table import KeyedTable
+from starcast.operators.joins import lookup_join
+from starcast.streaming.keyed_table import BUCKET, KeyedTable
 
 LISTING_SCHEMA = StructType(
     [StructField("row_id", LongType())]
@@ -136,34 +135,48 @@ def category_daily_ratings(
     return _start(daily, write, checkpoint, available_now, "update")
 
 
-ALERT_SCHEMA = "app string, records long, first_row_id long, second_row_id long, alerted boolean"
-ALERT_STATE = "records long, first_row_id long, second_row_id long"
-
-
-def _track_repeats(key, frames, state):
-    """Per app: count records and keep the two smallest row ids; flag the second arrival."""
-    if state.exists:
-        n, first, second = state.get
-        ids = [i for i in (first, second) if i is not None]
-    else:
-        n, ids = 0, []
-    for frame in frames:
-        n += len(frame)
-        ids = sorted(set(ids) | set(frame["row_id"].nsmallest(2).tolist()))[:2]
-    before = state.get[0] if state.exists else 0
-    first = ids[0] if ids else None
-    second = ids[1] if len(ids) > 1 else None
-    state.update((n, first, second))
-    if n >= 2:
-        yield pd.DataFrame(
-            {
-                "app": [key[0]],
-                "records": [n],
-                "first_row_id": [first],
-                "second_row_id": [second],
-                "alerted": [before < 2],
-            }
+def _batch_repeats(records: DataFrame, batch_id: int) -> DataFrame:
+    """Per app in one batch of new distinct records: count and the two smallest row ids."""
+    first = records.groupBy("app").agg(F.count(F.lit(1)).alias("records"), F.min("row_id").alias("first_row_id"))
+    later = lookup_join(records, first.select("app", F.col("first_row_id").alias("_first")), ["app"], "left")
+    second = later.filter(F.col("row_id") > F.col("_first")).groupBy("app").agg(F.min("row_id").alias("second_row_id"))
+    summary = lookup_join(first, second, ["app"], "left")
+    return summary.select("app", "records", "first_row_id", "second_row_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+
+def _add_repeats(rows: DataFrame) -> DataFrame:
+    """Combine a stored app summary with a batch summary, once per batch id.
+
+    A batch summary counts only when its batch id is newer than the one the
+    stored row last took in, so replaying a batch after a stop adds nothing.
+    """
+    value = F.struct("records", "first_row_id", "second_row_id", "batch_id")
+    g = rows.groupBy("app", BUCKET).agg(
+        F.max(F.when(F.col("_stored"), value)).alias("s"), F.max(F.when(~F.col("_stored"), value)).alias("b")
+    )
+    take = F.col("b").isNotNull() & (F.col("s").isNull() | (F.col("b.batch_id") > F.col("s.batch_id")))
+    before = F.coalesce(F.col("s.records"), F.lit(0))
+    records = before + F.when(take, F.col("b.records")).otherwise(F.lit(0))
+    ids = F.array_sort(
+        F.filter(
+            F.array(
+                F.col("s.first_row_id"),
+                F.col("s.second_row_id"),
+                F.when(take, F.col("b.first_row_id")),
+                F.when(take, F.col("b.second_row_id")),
+            ),
+            lambda v: v.isNotNull(),
         )
+    )
+    return g.select(
+        "app",
+        BUCKET,
+        records.alias("records"),
+        F.try_element_at(ids, F.lit(1)).alias("first_row_id"),
+        F.try_element_at(ids, F.lit(2)).alias("second_row_id"),
+        F.when(take, F.col("b.batch_id")).otherwise(F.col("s.batch_id")).alias("batch_id"),
+        ((before < 2) & (records >= 2)).alias("alerted"),
+    )
 
 
 def repeated_app_alerts(
@@ -176,9 +189,11 @@ def repeated_app_alerts(
 ) -> StreamingQuery:
     """Flag apps when their second distinct record arrives.
 
-    New alerts go to ``out/alerts/batch=<id>``; the current list of repeated
-    apps, with record counts and their two smallest row ids, is the keyed
-    table at ``out/repeated``.
+    Streaming deduplication by record is the only state kept by the stream;
+    each micro-batch of new records is summarized per app (count and two
+    smallest row ids, by aggregation) and added to the keyed table at
+    ``out/apps``, which holds every app seen. Apps crossing two records are
+    written to ``out/alerts/batch=<id>``.
     """
     deduped = (
         listings.select("app", "row_id", "scraped_at")
@@ -186,15 +201,17 @@ def repeated_app_alerts(
         .dropDuplicates(["row_id", "scraped_at"])
         .select("app", "row_id")
     )
-    tracked = deduped.groupBy("app").applyInPandasWithState(
-        _track_repeats, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    table = KeyedTable(f"{out}/repeated", ["app"], buckets)
+    table = KeyedTable(f"{out}/apps", ["app"], buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.filter(F.col("alerted")).drop("alerted").write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-        table.upsert(batch.drop("alerted"), ["records"], "max")
-        batch.unpersist()
+        merged = table.merge(_batch_repeats(batch, batch_id), _add_repeats)
+        alerts = merged.filter(F.col("alerted")).select("app", "records", "first_row_id", "second_row_id")
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+
+    return _start(deduped, write, checkpoint, available_now, "append")
+
 
-    return _start(tracked, write, checkpoint, available_now, "update")
+def repeated_apps(spark: SparkSession, out: str) -> DataFrame:
+    """Apps with at least two distinct records, from the table kept by ``repeated_app_alerts``."""
+    apps = spark.read.parquet(f"{out}/apps")
+    return apps.filter(F.col("records") >= 2).select("app", "records", "first_row_id", "second_row_id")

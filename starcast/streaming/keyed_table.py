@@ -10,6 +10,8 @@ micro-batch after a stop changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -38,26 +40,42 @@ class KeyedTable:
         stored = self._stored(spark)
         return None if stored is None else stored.drop(BUCKET)
 
-    def upsert(self, batch: DataFrame, order: list[str], pick: str = "min") -> None:
-        """Merge ``batch``: per key keep the row with the smallest (or largest) ``order`` struct."""
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``batch`` into the table with ``combine`` and return the rewritten rows.
+
+        ``combine`` receives the incoming rows and the stored rows of the
+        touched buckets, told apart by the boolean column ``_stored``, and
+        returns one row per key with the table's columns plus the bucket
+        (extra columns are allowed and returned, but not stored).
+        """
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
         incoming = batch.withColumn(BUCKET, bucket)
-        rows = incoming
+        rows = incoming.withColumn("_stored", F.lit(False))
         stored = self._stored(spark)
         if stored is not None:
             touched = incoming.select(BUCKET).distinct()
-            rows = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*incoming.columns).unionByName(incoming)
-        columns = [c for c in incoming.columns if c not in self.keys and c != BUCKET]
-        fields = [*order, *[c for c in columns if c not in order]]
-        agg = F.min if pick == "min" else F.max
-        winners = rows.groupBy(*self.keys, BUCKET).agg(agg(F.struct(*fields)).alias("_w"))
-        winners = winners.select(*self.keys, BUCKET, *[F.col(f"_w.{c}").alias(c) for c in columns])
+            old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*incoming.columns)
+            rows = old.withColumn("_stored", F.lit(True)).unionByName(rows)
         # Detach from the files about to be replaced before writing over them.
-        winners = materialize(winners.select(*incoming.columns))
+        merged = materialize(combine(rows))
         (
-            winners.write.mode("overwrite")
+            merged.select(*incoming.columns)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        return merged
+
+    def upsert(self, batch: DataFrame, order: list[str], pick: str = "min") -> None:
+        """Merge ``batch``: per key keep the row with the smallest (or largest) ``order`` struct."""
+        columns = [c for c in batch.columns if c not in self.keys]
+        fields = [*order, *[c for c in columns if c not in order]]
+        agg = F.min if pick == "min" else F.max
+
+        def winner(rows: DataFrame) -> DataFrame:
+            best = rows.groupBy(*self.keys, BUCKET).agg(agg(F.struct(*fields)).alias("_w"))
+            return best.select(*self.keys, BUCKET, *[F.col(f"_w.{c}").alias(c) for c in columns])
+
+        self.merge(batch, winner)

@@ -59,7 +59,9 @@ def test_streams_resume_and_match_batch(spark):
     latest = {r.app: r.row_id for r in spark.read.parquet(os.path.join(out, "latest_listing", "latest")).collect()}
     assert latest == {"A": 12, "B": 18, None: 17, "C": 14, "D": 15}
 
-    rep = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in spark.read.parquet(os.path.join(out, "repeated_app_alerts", "repeated")).collect()}
+    rep = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in jobs.repeated_apps(spark, os.path.join(out, "repeated_app_alerts")).collect()}
+    alerts = spark.read.parquet(os.path.join(out, "repeated_app_alerts", "alerts")).select("app").collect()
+    assert sorted(r.app or "" for r in alerts) == ["", "A", "B"]
     assert rep == {"A": (3, 5, 10), "B": (3, 11, 16), None: (2, 13, 17)}
 
     daily = spark.read.parquet(os.path.join(out, "category_daily_ratings", "daily"))
