@@ -82,3 +82,25 @@ def test_line_stream_matches_batch(spark, data_root):
     want = parse_export_lines(lines).select(*jobs.RECORD_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from starcast.streaming.jobs import _add_repeats, _batch_repeats
+    from starcast.streaming.keyed_table import KeyedTable
+
+    base = tempfile.mkdtemp(prefix="starcast-replay-")
+    table = KeyedTable(os.path.join(base, "apps"), ["app"], 4)
+    first = spark.createDataFrame([("A", 3), ("A", 1), ("B", 2), (None, 9)], "app string, row_id long")
+    second = spark.createDataFrame([("A", 0), ("B", 7), ("C", 4)], "app string, row_id long")
+    table.merge(_batch_repeats(first, 0), _add_repeats)
+    table.merge(_batch_repeats(second, 1), _add_repeats)
+    # The same batch delivered again after a stop.
+    table.merge(_batch_repeats(second, 1), _add_repeats)
+    got = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in table.read(spark).collect()}
+    assert got == {"A": (3, 0, 1), "B": (2, 2, 7), "C": (1, 4, None), None: (1, 9, None)}
+
+    latest = KeyedTable(os.path.join(base, "latest"), ["app"], 4)
+    rows = spark.createDataFrame([("A", 5, 2), ("A", 6, 1), ("B", 1, 1)], "app string, row_id long, t long")
+    for _ in range(2):
+        latest.upsert(rows, ["t", "row_id"], "max")
+    assert {r.app: r.row_id for r in latest.read(spark).collect()} == {"A": 5, "B": 1}
