@@ -122,9 +122,9 @@ def local_quadratic(
     bandwidth = _qth_distance(grid, q, hi - lo)
     # At most n_eval rows.
     local = grid.join(F.broadcast(bandwidth), "index")
-    u = F.col("_d") / F.col("_h")
+    u = F.try_divide(F.col("_d"), F.col("_h"))
     tricube = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(u, 3), 3)).otherwise(F.lit(0.0))
-    v = (F.col("_x") - F.col("x0")) / F.col("_h")
+    v = F.try_divide(F.col("_x") - F.col("x0"), F.col("_h"))
     local = local.withColumn("_w", tricube).withColumn("_v", v)
     sums = [F.sum(F.col("_w") * F.col("_m") * F.pow(F.col("_v"), k)).alias(f"s{k}") for k in range(5)]
     sums += [F.sum(F.col("_w") * F.col("_my") * F.pow(F.col("_v"), k)).alias(f"t{k}") for k in range(3)]

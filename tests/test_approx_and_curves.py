@@ -80,3 +80,14 @@ def test_loess_matches_brute_force(spark):
                 assert r.fit is None
             else:
                 assert math.isclose(r.fit, want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_loess_degenerate_inputs(spark):
+    one = spark.createDataFrame([(5.0, 2.0), (5.0, 3.0)], "x double, y double")
+    rows = local_quadratic(one, "x", "y").collect()
+    assert [(r["index"], r["x0"], r["fit"]) for r in rows] == [(1, 5.0, None)]
+    two = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0)], "x double, y double")
+    rows = local_quadratic(two, "x", "y").collect()
+    assert len(rows) == 80 and all(r.fit is None for r in rows)
+    empty = spark.createDataFrame([], "x double, y double")
+    assert local_quadratic(empty, "x", "y").count() == 0
