@@ -4,7 +4,6 @@ import math
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from starcast.operators.approx import approx_quantiles, frequent_keys
 from starcast.operators.distributions import local_quadratic

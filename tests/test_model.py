@@ -10,7 +10,7 @@ from starcast.operators.effects import fit
 from starcast.operators.ordering import ordinal
 from starcast.operators.split import holdout_split
 from starcast.operators.tuning import lambda_curve
-from starcast.operators.effects import RESIDUAL, residuals_after
+from starcast.operators.effects import residuals_after
 from starcast.operators.clean import clean_catalog
 from starcast.sources.listings import read_listings
 
