@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.effects import FACTORS, RESIDUAL, AdditiveModel, StagewiseFit, residuals_after, subtract_effect
+from starcast.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from starcast.session import materialize_counted
 
 GRID_SIZE = 1601
@@ -51,6 +52,7 @@ def lambda_curve(
     grid_size: int = GRID_SIZE,
     grid_step: float = GRID_STEP,
     sums: DataFrame | None = None,
+    sums_rows: int | None = None,
 ) -> DataFrame:
     """(lam, rmse) for each grid value: holdout RMSE after adding ``factor`` at that penalty.
 
@@ -65,8 +67,8 @@ def lambda_curve(
         F.var_pop(RESIDUAL).alias("_v"),
         F.count_if(F.col(RESIDUAL).isNull()).alias("_missing"),
     )
-    # Both sides hold one row per level, so a plain join of the two aggregates is cheap.
-    stats = hold.join(train.withColumnRenamed(factor, "_lk"), hold[factor].eqNullSafe(F.col("_lk")), "left")
+    # One row per level on each side; the training side is broadcast when its known size allows.
+    stats = lookup_join(hold, train, [factor], "left", sums_rows if sums_rows is not None else MAX_BROADCAST_ROWS + 1)
     grid = F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1)))
     points = stats.select(grid.alias("_i"), "_s", "_n", "_m", "_e", "_v", "_missing")
     # One filler row per grid value keeps every penalty in the result even for
@@ -89,10 +91,11 @@ def lambda_curve(
 
 def best_lambda(curve: DataFrame) -> tuple[float, float | None]:
     """Smallest penalty reaching the lowest non-null RMSE (unrounded); grid start if none."""
-    row = curve.filter(F.col("rmse").isNotNull()).agg(F.min(F.struct("rmse", "lam")).alias("best")).first()
-    if row is None or row["best"] is None:
-        first = curve.agg(F.min("lam")).first()[0]
-        return (float(first) if first is not None else 0.0), None
+    # One aggregate row: the best scored point and the grid start, collected in one job.
+    scored = F.when(F.col("rmse").isNotNull(), F.struct("rmse", "lam"))
+    row = curve.agg(F.min(scored).alias("best"), F.min("lam").alias("start")).collect()[0]
+    if row["best"] is None:
+        return (float(row["start"]) if row["start"] is not None else 0.0), None
     return float(row["best"]["lam"]), float(row["best"]["rmse"])
 
 
@@ -133,7 +136,7 @@ def tune(
     stages: list[Stage] = []
     for i, f in enumerate(factors, start=1):
         sums, n_levels = materialize_counted(level_sums(fitter.residuals, f))
-        curve = lambda_curve(None, hold, f, grid_size, grid_step, sums=sums).cache()
+        curve = lambda_curve(None, hold, f, grid_size, grid_step, sums=sums, sums_rows=n_levels).cache()
         lam, err = best_lambda(curve)
         stages.append(Stage(i, f, lam, err, curve))
         table = sums.select(
