@@ -81,7 +81,7 @@ def frequent_keys(df: DataFrame, key: str, phi: float = 0.001) -> DataFrame:
     capacity = int(round(20 / phi))
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInArrow(_misra_gries(capacity), SUMMARY_SCHEMA)
     merged = materialize(summaries.groupBy("key", "is_total").agg(F.sum("count").alias("estimate")))
-    total = merged.filter(F.col("is_total")).agg(F.sum("estimate")).first()[0] or 0
+    total = merged.filter(F.col("is_total")).agg(F.sum("estimate")).collect()[0][0] or 0
     threshold = 0.95 * phi * total
     return merged.filter(~F.col("is_total") & (F.col("estimate") >= F.lit(threshold))).select(
         F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimate")

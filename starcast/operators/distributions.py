@@ -39,7 +39,7 @@ def chart_histogram(values: DataFrame, x: str, bins: int) -> DataFrame:
     Right-closed bins: a value lands in bin ``ceil(x / w - 0.5)``. With zero
     width every value lands in one bin centered at the value.
     """
-    lo_hi = values.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    lo_hi = values.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).collect()[0]
     if lo_hi is None or lo_hi["lo"] is None:
         return values.select(F.col(x).cast("double").alias("bin_center"), F.lit(0).cast("bigint").alias("count")).limit(0)
     width = (float(lo_hi["hi"]) - float(lo_hi["lo"])) / (bins - 1)
@@ -108,7 +108,7 @@ def local_quadratic(
         .agg(F.sum(w).alias("_m"), F.sum(w * F.col(y).cast("double")).alias("_my"))
     )
     pts = materialize(pts)
-    stats = pts.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"), F.sum("_m").alias("n")).first()
+    stats = pts.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"), F.sum("_m").alias("n")).collect()[0]
     spark = points.sparkSession
     if stats is None or stats["lo"] is None:
         return spark.createDataFrame([], CURVE_SCHEMA)

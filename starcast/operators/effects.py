@@ -26,7 +26,7 @@ RESIDUAL = "_residual"
 
 def global_mean(df: DataFrame, target: str = "rating") -> float | None:
     """Mean of the target, as a driver-side scalar used as a literal."""
-    return df.agg(F.avg(target)).first()[0]
+    return df.agg(F.avg(target)).collect()[0][0]
 
 
 def effect_table(residuals: DataFrame, factor: str, lam: float) -> DataFrame:

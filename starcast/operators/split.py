@@ -21,7 +21,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import MAX_BROADCAST_ROWS
+from starcast.operators.joins import lookup_join
 from starcast.session import materialize, materialize_counted
 
 FACTORS = ("category", "installs", "genres")
@@ -32,7 +32,7 @@ TRAINING = "training"
 
 def rating_breaks(df: DataFrame, target: str = "rating") -> list[float]:
     """Exact quantile breaks of ``target`` (linear interpolation), equal ones merged."""
-    row = df.agg(F.percentile(F.col(target), QUANTILES).alias("q")).first()
+    row = df.agg(F.percentile(F.col(target), QUANTILES).alias("q")).collect()[0]
     values = row["q"] if row is not None and row["q"] is not None else []
     merged: list[float] = []
     for v in values:
@@ -111,20 +111,18 @@ def holdout_split(
         .groupBy(F.col("p.factor").alias("factor"), F.col("p.level").alias("level"))
         .agg(F.count_if(~F.col("candidate")).alias("_seen"))
     )
-    # The same level table serves all three lookups (keyed by factor name and
-    # level text), so Spark builds and broadcasts it once.
-    side = F.broadcast(levels) if n_levels <= MAX_BROADCAST_ROWS else levels
     unseen = F.lit(False)
     out = drawn
     for f in factors:
-        key = (F.lit(f) == side["factor"]) & F.col(f).cast("string").eqNullSafe(side["level"])
-        out = out.join(side, key, "left").withColumnRenamed("_seen", f"_seen_{f}").drop("factor", "level")
+        seen = levels.filter(F.col("factor") == f).select(F.col("level").alias(f"_lv_{f}"), F.col("_seen").alias(f"_seen_{f}"))
+        out = out.withColumn(f"_lv_{f}", F.col(f).cast("string"))
+        out = lookup_join(out, seen, [f"_lv_{f}"], "left", n_levels)
         unseen = unseen | (F.col(f"_seen_{f}") == 0)
     moved = F.col("candidate") & unseen
     out = (
         out.withColumn("moved", moved)
         .withColumn("side", F.when(F.col("candidate") & ~moved, F.lit(HOLDOUT)).otherwise(F.lit(TRAINING)))
-        .drop("candidate", *[f"_seen_{f}" for f in factors])
+        .drop("candidate", *[f"_seen_{f}" for f in factors], *[f"_lv_{f}" for f in factors])
     )
     return materialize(out)
 
