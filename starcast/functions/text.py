@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Size values whose first character lies in the code-point range 'A' to 'z'.
-# The range also holds [ \ ] ^ _ and the backquote, as in the original audit.
+# The range also holds [ \ ] ^ _ and the backquote, which the audit counts too.
 SIZE_LETTER_PATTERN = r"^[A-z]"
 # Install tiers that start with an ASCII letter or a comma.
 INSTALLS_LETTER_PATTERN = r"^[A-Za-z,]"

@@ -103,7 +103,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_refit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effects refitted on the holdout at the tuned penalties (the original analysis's final model)."""
+    """Effects refitted on the holdout at the tuned penalties, keeping the training mean.
+
+    This is the final model of the scoring report; since it is fitted on the
+    rows it is then checked on, its holdout errors are optimistic.
+    """
     return CatalogStudy.from_folder(spark, data_dir).refit.effects()
 
 
