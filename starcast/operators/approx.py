@@ -83,6 +83,7 @@ def frequent_keys(df: DataFrame, key: str, phi: float = 0.001) -> DataFrame:
     merged = materialize(summaries.groupBy("key", "is_total").agg(F.sum("count").alias("estimate")))
     total = merged.filter(F.col("is_total")).agg(F.sum("estimate")).collect()[0][0] or 0
     threshold = 0.95 * phi * total
-    return merged.filter(~F.col("is_total") & (F.col("estimate") >= F.lit(threshold))).select(
+    keep = ~F.col("is_total") & (F.col("estimate") > 0) & (F.col("estimate") >= F.lit(threshold))
+    return merged.filter(keep).select(
         F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimate")
     )

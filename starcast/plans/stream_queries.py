@@ -7,11 +7,35 @@ in ``starcast.streaming.jobs`` resume from a kept checkpoint when reused.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import output_dir, run_token
+from starcast.sources.listings import LISTING_COLUMNS
 from starcast.streaming import jobs
 
+# Result schemas, used when a stream saw no rows and so wrote no table.
+RECORDS = (
+    "file_id bigint, line_no bigint, app string, category string, rating string, reviews string, size string, "
+    "installs string, type string, price string, content_rating string, genres string, last_updated string, "
+    "current_ver string, android_ver string, n_fields int"
+)
+CLEAN = (
+    "row_id bigint, app string, category string, rating double, reviews bigint, size string, installs bigint, "
+    "type string, price string, content_rating string, genres string, last_updated string, current_ver string, "
+    "android_ver string, scraped_at timestamp"
+)
+DAILY = "category string, day date, listings bigint, rated bigint, mean_rating double"
+LATEST = "app string, row_id bigint, scraped_at timestamp, category string, rating string, reviews string, installs string"
+REPEATED = "app string, records bigint, first_row_id bigint, second_row_id bigint"
+
+
+def _read(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
+    try:
+        return spark.read.parquet(path).select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
 LISTINGS = "app_listings.parquet"
 LINES = "listing_lines.parquet"
 
@@ -29,36 +53,35 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_folder(spark, "stream_ingest_lines")
     lines = jobs.table_stream(spark, data_dir, jobs.LINE_SCHEMA, LINES)
     jobs.ingest_lines(lines, out, f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/records").select(*jobs.RECORD_COLUMNS)
+    return _read(spark, f"{out}/records", RECORDS, jobs.RECORD_COLUMNS)
 
 
 def stream_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog kept current by app as listings stream in."""
     out = _run_folder(spark, "stream_clean_catalog")
     jobs.clean_catalog(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    from starcast.sources.listings import LISTING_COLUMNS
-
-    return spark.read.parquet(f"{out}/clean").select(*LISTING_COLUMNS)
+    return _read(spark, f"{out}/clean", CLEAN, LISTING_COLUMNS)
 
 
 def stream_category_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and mean rating per category and crawl day, late records included."""
     out = _run_folder(spark, "stream_category_daily_ratings")
     jobs.category_daily_ratings(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/daily").select("category", "day", "listings", "rated", "mean_rating")
+    return _read(spark, f"{out}/daily", DAILY, ["category", "day", "listings", "rated", "mean_rating"])
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's most recently crawled record, merged as records stream in."""
     out = _run_folder(spark, "stream_latest_listing")
     jobs.latest_listing(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/latest").select(
-        "app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"
-    )
+    return _read(spark, f"{out}/latest", LATEST, ["app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"])
 
 
 def stream_repeated_app_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps listed at least twice, with record count and two smallest row ids."""
     out = _run_folder(spark, "stream_repeated_app_alerts")
     jobs.repeated_app_alerts(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return jobs.repeated_apps(spark, out)
+    try:
+        return jobs.repeated_apps(spark, out)
+    except AnalysisException:
+        return spark.createDataFrame([], REPEATED)

@@ -51,6 +51,8 @@ class KeyedTable:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
         incoming = batch.withColumn(BUCKET, bucket)
+        if incoming.isEmpty():
+            return combine(incoming.withColumn("_stored", F.lit(False)))
         rows = incoming.withColumn("_stored", F.lit(False))
         stored = self._stored(spark)
         if stored is not None:
