@@ -37,6 +37,11 @@ def effect_table(residuals: DataFrame, factor: str, lam: float) -> DataFrame:
     )
 
 
+def table_from_sums(sums: DataFrame, factor: str, lam: float) -> DataFrame:
+    """Effect table at penalty ``lam`` from per-level residual sums ``_s`` and counts ``_n``."""
+    return sums.select(factor, F.col("_n").alias("n"), (F.col("_s") / (F.col("_n") + F.lit(float(lam)))).alias("effect"))
+
+
 def subtract_effect(residuals: DataFrame, table: DataFrame, factor: str, table_rows: int) -> DataFrame:
     """Residual minus the row's effect for ``factor``; null when its level has none."""
     out = lookup_join(residuals, table.select(factor, F.col("effect").alias("_e")), [factor], "left", table_rows)

@@ -19,7 +19,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.effects import FACTORS, RESIDUAL, AdditiveModel, StagewiseFit, residuals_after, subtract_effect
+from starcast.operators.effects import (
+    FACTORS,
+    RESIDUAL,
+    AdditiveModel,
+    StagewiseFit,
+    residuals_after,
+    subtract_effect,
+    table_from_sums,
+)
 from starcast.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from starcast.session import materialize_counted
 
@@ -129,19 +137,25 @@ def tune(
     grid_size: int = GRID_SIZE,
     grid_step: float = GRID_STEP,
     mu: float | None = None,
+    first_sums: tuple[DataFrame, int] | None = None,
 ) -> Tuning:
-    """Tune each factor's penalty in order; returns the stages and the tuned training model."""
+    """Tune each factor's penalty in order; returns the stages and the tuned training model.
+
+    ``first_sums`` may pass the materialized ``level_sums`` of the first factor
+    (residual after the mean) and its row count, when already computed.
+    """
     fitter = StagewiseFit(train.select(target, *factors), target, mu)
     hold = residuals_after(holdout.select(target, *factors), target, fitter.mu)
     stages: list[Stage] = []
     for i, f in enumerate(factors, start=1):
-        sums, n_levels = materialize_counted(level_sums(fitter.residuals, f))
+        if i == 1 and first_sums is not None:
+            sums, n_levels = first_sums
+        else:
+            sums, n_levels = materialize_counted(level_sums(fitter.residuals, f))
         curve = lambda_curve(None, hold, f, grid_size, grid_step, sums=sums, sums_rows=n_levels).cache()
         lam, err = best_lambda(curve)
         stages.append(Stage(i, f, lam, err, curve))
-        table = sums.select(
-            f, F.col("_n").alias("n"), (F.col("_s") / (F.col("_n") + F.lit(float(lam)))).alias("effect")
-        )
+        table = table_from_sums(sums, f, lam)
         fitter.add_table(f, lam, table, n_levels)
         hold = subtract_effect(hold, table, f, n_levels)
     return Tuning(stages, fitter.model)

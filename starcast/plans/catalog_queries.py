@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import audit, clean as cleaning, distributions as dist, profile, reports
 from starcast.operators.approx import approx_quantiles, frequent_keys
-from starcast.operators.effects import fit
+from starcast.operators.effects import table_from_sums
 from starcast.operators.evaluate import top_rows
 from starcast.operators.ordering import ordinal
 from starcast.plans.study import TARGET, CatalogStudy
@@ -207,15 +207,15 @@ def genre_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-bin histogram of the unregularized category effects."""
     study = CatalogStudy.from_folder(spark, data_dir)
-    effects = fit(study.training, TARGET, study.factors[:1], mu=study.mu).tables[0]
-    return dist.chart_histogram(effects, "effect", 10)
+    sums, _ = study.first_sums
+    return dist.chart_histogram(table_from_sums(sums, study.factors[0], 0.0), "effect", 10)
 
 
 def category_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: size, ratings, install span, genre variety, paid apps and the category effect."""
     study = CatalogStudy.from_folder(spark, data_dir)
-    model = fit(study.training, TARGET, study.factors[:1], mu=study.mu)
-    return reports.category_dashboard(study.clean, model.tables[0], model.sizes[0])
+    sums, n_levels = study.first_sums
+    return reports.category_dashboard(study.clean, table_from_sums(sums, study.factors[0], 0.0), n_levels)
 
 
 def install_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.clean import clean_catalog
-from starcast.operators.effects import FACTORS, AdditiveModel, fit, global_mean
+from starcast.operators.effects import FACTORS, AdditiveModel, StagewiseFit, fit, global_mean, residuals_after, table_from_sums
 from starcast.operators.split import HOLDOUT, TRAINING, holdout_split, rating_breaks
-from starcast.operators.tuning import Tuning, tune
-from starcast.session import materialize
+from starcast.operators.tuning import Tuning, level_sums, tune
+from starcast.session import materialize, materialize_counted
 from starcast.sources.listings import read_listings
 
 TARGET = "rating"
@@ -82,14 +82,26 @@ class CatalogStudy:
         """Mean training rating."""
         return global_mean(self.training, TARGET)
 
+    @cached_property
+    def first_sums(self) -> tuple[DataFrame, int]:
+        """Training residual sums and counts per level of the first factor, shared by both fits."""
+        f = self.factors[0]
+        residuals = residuals_after(self.training.select(TARGET, f), TARGET, self.mu)
+        return materialize_counted(level_sums(residuals, f))
+
     @cached_property
     def plain(self) -> AdditiveModel:
         """Unregularized effects fitted on training rows."""
-        return fit(self.training, TARGET, self.factors, mu=self.mu)
+        stages = StagewiseFit(self.training.select(TARGET, *self.factors), TARGET, self.mu)
+        sums, n_levels = self.first_sums
+        stages.add_table(self.factors[0], 0.0, table_from_sums(sums, self.factors[0], 0.0), n_levels)
+        for f in self.factors[1:]:
+            stages.add(f, 0.0)
+        return stages.model
 
     @cached_property
     def tuning(self) -> Tuning:
-        return tune(self.training, self.holdout, TARGET, self.factors, mu=self.mu)
+        return tune(self.training, self.holdout, TARGET, self.factors, mu=self.mu, first_sums=self.first_sums)
 
     @property
     def tuned(self) -> AdditiveModel:
