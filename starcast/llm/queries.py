@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import bpe, decontaminate, language_model, quality, secret_scan, toxicity, unigram
+from starcast.llm import bpe, decontaminate, language_model, line_templates, near_duplicates, quality, secret_scan, toxicity, unigram
 
 TOXIC_THRESHOLD = 0.7
 
@@ -90,3 +90,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [F.size(of_kinds([kind])).cast("bigint").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(listed(of_kinds(base)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: doc_id, n_shingles, component_id, kept."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
