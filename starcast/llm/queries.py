@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import bpe, decontaminate, language_model, line_templates, near_duplicates, quality, secret_scan, toxicity, unigram
+from starcast.llm import bpe, decontaminate, language_model, line_templates, near_duplicates, passages, quality, secret_scan, toxicity, unigram
 
 TOXIC_THRESHOLD = 0.7
 
@@ -100,3 +100,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, each with the document that holds it first."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
