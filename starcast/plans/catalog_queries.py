@@ -65,7 +65,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog; writes it and the quarantine of dropped rows, replacing earlier runs."""
     listings = read_listings(spark, data_dir)
-    root = output_dir(spark, "catalog_clean")
+    root = output_dir(spark, data_dir, "catalog_clean")
     write_table(cleaning.quarantine(listings), f"{root}/quarantine")
     return write_table(cleaning.clean_catalog(listings), f"{root}/clean")
 
@@ -233,7 +233,8 @@ def score_unrated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     study = CatalogStudy.from_folder(spark, data_dir)
     listings = study.listings
     unrated = cleaning.drop_malformed(listings).filter(~cleaning.rated())
-    unrated = unrated.join(study.clean.select("app"), unrated["app"].eqNullSafe(study.clean["app"]), "left_anti")
+    # One row per app first, so that a popular app's rows do not meet in the join.
     first = cleaning.first_row_per_key(unrated, "app", "row_id", ["row_id", "app", "category", "installs", "genres"])
+    first = first.join(study.clean.select("app"), first["app"].eqNullSafe(study.clean["app"]), "left_anti")
     first = first.withColumn("installs", cleaning.parse_installs("installs"))
     return study.tuned.transform(first)

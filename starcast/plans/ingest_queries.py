@@ -31,7 +31,7 @@ def ingest(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog records parsed from the raw CSV lines of every export file."""
-    return ingest(spark, data_dir, output_dir(spark, "catalog_ingest"))
+    return ingest(spark, data_dir, output_dir(spark, data_dir, "catalog_ingest"))
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest entries against files received; writes the files to re-request."""
     out = reconcile_manifest(read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "listing_lines"))
     out = materialize(out)
-    write_table(files_to_rerequest(out), output_dir(spark, "manifest_reconciliation/rerequest"))
+    write_table(files_to_rerequest(out), output_dir(spark, data_dir, "manifest_reconciliation/rerequest"))
     return out
 
 
@@ -59,7 +59,7 @@ def records_as_listings(records: DataFrame) -> DataFrame:
 
 def catalog_rating_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw export files to the model leaderboard, writing every intermediate table."""
-    root = output_dir(spark, "catalog_rating_run")
+    root = output_dir(spark, data_dir, "catalog_rating_run")
     records = ingest(spark, data_dir, root)
     listings = write_table(records_as_listings(records), f"{root}/listings")
     study = CatalogStudy(listings)
@@ -68,7 +68,7 @@ def catalog_rating_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(study.training, f"{root}/training")
     write_table(study.holdout, f"{root}/holdout")
     write_table(study.tuning.table(), f"{root}/tuned_lambdas")
-    scored = study.tuned.transform(study.clean.select("row_id", "app", *study.factors, TARGET))
+    scored = study.refit.transform(study.clean.select("row_id", "app", *study.factors, TARGET))
     write_table(scored, f"{root}/scored")
     board = leaderboard(study.holdout, study.plain, study.tuned, TARGET)
     return write_table(board, f"{root}/leaderboard").select(

@@ -20,7 +20,7 @@ from starcast.session import output_dir
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every clean row in the seeded, stratified 10% holdout; writes both sides."""
     study = CatalogStudy.from_folder(spark, data_dir)
-    root = output_dir(spark, "holdout_split")
+    root = output_dir(spark, data_dir, "holdout_split")
     write_table(study.training, f"{root}/training")
     write_table(study.holdout, f"{root}/holdout")
     return study.split.select(
@@ -97,7 +97,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of the seven models; writes the board."""
     study = CatalogStudy.from_folder(spark, data_dir)
     board = leaderboard(study.holdout, study.plain, study.tuned, TARGET)
-    return write_table(board, output_dir(spark, "model_leaderboard")).select(
+    return write_table(board, output_dir(spark, data_dir, "model_leaderboard")).select(
         F.col("step").cast("int").alias("step"), "method", "rmse"
     )
 
@@ -125,7 +125,7 @@ def catalog_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean app scored by the holdout-refitted model; writes the scored table."""
     study = CatalogStudy.from_folder(spark, data_dir)
     scored = _scored_catalog(study).drop("type")
-    return write_table(scored, output_dir(spark, "catalog_scoring"))
+    return write_table(scored, output_dir(spark, data_dir, "catalog_scoring"))
 
 
 def _scored_holdout(study: CatalogStudy) -> DataFrame:
@@ -179,7 +179,7 @@ def catalog_scoring_training_fit(spark: SparkSession, data_dir: str) -> DataFram
     """Every clean app scored by the training-fitted tuned model, with its split side; written."""
     study = CatalogStudy.from_folder(spark, data_dir)
     scored = _training_scored(study).select("row_id", "side", TARGET, "prediction")
-    return write_table(scored, output_dir(spark, "catalog_scoring_training_fit"))
+    return write_table(scored, output_dir(spark, data_dir, "catalog_scoring_training_fit"))
 
 
 def honest_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ in ``starcast.streaming.jobs`` resume from a kept checkpoint when reused.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.session import output_dir, run_token
+from starcast.session import output_dir
 from starcast.sources.listings import LISTING_COLUMNS
 from starcast.streaming import jobs
+from starcast.streaming.keyed_table import read_batches
 
 # Result schemas, used when a stream saw no rows and so wrote no table.
 RECORDS = (
@@ -30,58 +30,52 @@ LATEST = "app string, row_id bigint, scraped_at timestamp, category string, rati
 REPEATED = "app string, records bigint, first_row_id bigint, second_row_id bigint"
 
 
-def _read(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException:
+def _result(spark: SparkSession, rows: DataFrame | None, schema: str, columns: list[str] | None = None) -> DataFrame:
+    """The rows of a stream's table; a stream over an empty table has no batches and gives no rows."""
+    if rows is None:
         return spark.createDataFrame([], schema)
+    return rows.select(*columns) if columns else rows
 
-LISTINGS = "app_listings.parquet"
-LINES = "listing_lines.parquet"
 
-
-def _run_folder(spark: SparkSession, name: str) -> str:
-    return output_dir(spark, f"{name}/{run_token()}")
+def _run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_dir(spark, data_dir, name)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.table_stream(spark, data_dir, jobs.LISTING_SCHEMA, LISTINGS)
+    return jobs.table_stream(spark, f"{data_dir}/app_listings.parquet", jobs.LISTING_SCHEMA)
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines parsed as they arrive; equals the batch ingest once all have arrived."""
-    out = _run_folder(spark, "stream_ingest_lines")
-    lines = jobs.table_stream(spark, data_dir, jobs.LINE_SCHEMA, LINES)
+    out = _run_folder(spark, data_dir, "stream_ingest_lines")
+    lines = jobs.table_stream(spark, f"{data_dir}/listing_lines.parquet", jobs.LINE_SCHEMA)
     jobs.ingest_lines(lines, out, f"{out}/_checkpoint").awaitTermination()
-    return _read(spark, f"{out}/records", RECORDS, jobs.RECORD_COLUMNS)
+    return _result(spark, read_batches(spark, f"{out}/records"), RECORDS, jobs.RECORD_COLUMNS)
 
 
 def stream_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog kept current by app as listings stream in."""
-    out = _run_folder(spark, "stream_clean_catalog")
+    out = _run_folder(spark, data_dir, "stream_clean_catalog")
     jobs.clean_catalog(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return _read(spark, f"{out}/clean", CLEAN, LISTING_COLUMNS)
+    return _result(spark, jobs.clean_table(out).read(spark), CLEAN, LISTING_COLUMNS)
 
 
 def stream_category_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings and mean rating per category and crawl day, late records included."""
-    out = _run_folder(spark, "stream_category_daily_ratings")
+    out = _run_folder(spark, data_dir, "stream_category_daily_ratings")
     jobs.category_daily_ratings(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return _read(spark, f"{out}/daily", DAILY, ["category", "day", "listings", "rated", "mean_rating"])
+    return _result(spark, jobs.daily_table(out).read(spark), DAILY, ["category", "day", "listings", "rated", "mean_rating"])
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's most recently crawled record, merged as records stream in."""
-    out = _run_folder(spark, "stream_latest_listing")
+    out = _run_folder(spark, data_dir, "stream_latest_listing")
     jobs.latest_listing(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    return _read(spark, f"{out}/latest", LATEST, ["app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"])
+    return _result(spark, jobs.latest_table(out).read(spark), LATEST, ["app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"])
 
 
 def stream_repeated_app_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apps listed at least twice, with record count and two smallest row ids."""
-    out = _run_folder(spark, "stream_repeated_app_alerts")
+    out = _run_folder(spark, data_dir, "stream_repeated_app_alerts")
     jobs.repeated_app_alerts(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
-    try:
-        return jobs.repeated_apps(spark, out)
-    except AnalysisException:
-        return spark.createDataFrame([], REPEATED)
+    return _result(spark, jobs.repeated_apps(spark, out), REPEATED)

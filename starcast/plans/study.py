@@ -38,11 +38,13 @@ class CatalogStudy:
         """The study of a data folder, shared by all queries of one session.
 
         Stages are materialized on first use, so later queries on the same
-        folder and settings reuse them. ``forget()`` drops the shared studies,
-        for example after the input files were replaced.
+        files and settings reuse them. Replaced files (other names, sizes or
+        times) start a new study. ``forget()`` drops the shared studies.
         """
         listings = read_listings(spark, data_dir)
-        key = (id(spark), tuple(sorted(listings.inputFiles())), tuple(sorted(kwargs.items())))
+        files = listings.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        version = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+        key = (spark.sparkContext.applicationId, data_dir, version, tuple(sorted(kwargs.items())))
         study = cls._registry.get(key)
         if study is None:
             study = cls._registry[key] = cls(listings, **kwargs)

@@ -1,4 +1,4 @@
-"""Writing result tables: a rerun replaces a table, it never appends to it."""
+"""Writing result tables into the folder of one run."""
 
 from __future__ import annotations
 
@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing any earlier run, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new parquet table at ``path`` and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -8,9 +8,11 @@ a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +47,22 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="starcast-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a written table: ``starcast.output.dir`` if set, else under the shared folder."""
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fresh folder for the tables one run makes from a data folder.
+
+    It lies under ``starcast.output.dir`` if set, else under the shared folder,
+    in a folder for the data and the result. Names start with the UTC time, so
+    the last one holds the current tables: a rerun takes the place of earlier
+    ones without adding to them, and tables still being read stay as they are.
+    """
     root = spark.conf.get(OUTPUT_KEY, None) or os.path.join(shared_dir(spark), "tables")
-    return os.path.join(root, name)
+    source = f"{os.path.basename(data_dir.rstrip('/'))}-{hashlib.sha256(data_dir.encode()).hexdigest()[:8]}"
+    return os.path.join(root, source, name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{run_token()}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

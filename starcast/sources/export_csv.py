@@ -2,7 +2,8 @@
 
 Each file's line 1 is its header. A record line is split at commas outside
 double quotes; a quoted field loses its enclosing quotes and each doubled
-quote inside becomes one; an unquoted empty field is null. Fields map in order
+quote inside becomes one; an unquoted empty field is null. A field with quotes
+elsewhere, or with one that is never closed, is kept as written. Fields map in order
 to the thirteen source fields; missing trailing fields are null and extra
 ones are dropped, and ``n_fields`` keeps the count found so that records
 with a wrong field count can be quarantined.
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from starcast.sources.listings import SOURCE_FIELDS
 
-# One field after its leading comma: a well-formed quoted field, or any run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'\A"(?:[^"]|"")*"\z'
+# One field after its leading comma: stretches without quotes or commas, and quoted stretches, which may hold
+# commas and may stay open to the end of the line. Possessive repeats keep long fields off the matcher's stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 BOM = "\ufeff"
 
 
@@ -35,8 +36,9 @@ def split_fields(text: Column) -> Column:
 
     def decode(f: Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - 2)
+        quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"') & ~F.contains(F.replace(inner, F.lit('""')), F.lit('"'))
         return (
-            F.when(f.rlike(_QUOTED), F.regexp_replace(inner, '""', '"'))
+            F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
             .when(f == "", F.lit(None).cast("string"))
             .otherwise(f)
         )

@@ -1,9 +1,9 @@
 """Streaming jobs over the listing and export-line tables.
 
-Every job writes through ``foreachBatch`` in an idempotent way: per-batch
-outputs go to a folder named by the batch id and are overwritten on replay,
-and keyed tables merge by a fixed winner rule. With the query checkpoint this
-gives results with no loss and no duplicates across a stop and restart.
+Every job writes through ``foreachBatch`` to a folder named by the batch id and
+reads only what earlier batches left, so a batch delivered again writes the same
+rows again. With the query checkpoint this gives results with no loss and no
+duplicates across a stop and restart.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from starcast.functions.numbers import parse_number
 from starcast.operators.clean import MALFORMED, UNRATED, malformed, parse_fields, rated
 from starcast.sources.export_csv import ingest_rejects, parse_export_lines
 from starcast.sources.listings import LISTING_COLUMNS, SOURCE_FIELDS
-from starcast.operators.joins import lookup_join
-from starcast.streaming.keyed_table import BUCKET, KeyedTable
+from starcast.streaming.keyed_table import KeyedTable, read_batches, write_batch
 
 LISTING_SCHEMA = StructType(
     [StructField("row_id", LongType())]
@@ -31,18 +30,15 @@ LINE_SCHEMA = StructType(
 RECORD_COLUMNS = ["file_id", "line_no", *SOURCE_FIELDS, "n_fields"]
 # Records arrive at most this late in crawl time; state older than this is dropped.
 LATENESS = "21 days"
-# Hash buckets of a keyed table; a merge rewrites only the buckets a batch touches.
-BUCKETS = 64
 
 
-def table_stream(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet", max_files: int | None = None
-) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern``, read as a stream as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The parquet table at ``path``, one file or a folder of files, read as a stream as files appear."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # The source takes a plain path for a folder; a pattern that fits only this path also admits a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _start(df: DataFrame, write, checkpoint: str, available_now: bool, mode: str = "update") -> StreamingQuery:
@@ -59,43 +55,49 @@ def ingest_lines(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     records = parse_export_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
-        ingest_rejects(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        write_batch(batch.select(*RECORD_COLUMNS), f"{out}/records", batch_id)
+        write_batch(ingest_rejects(batch), f"{out}/rejects", batch_id)
 
     return _start(records, write, checkpoint, available_now, "append")
 
 
-def clean_catalog(
-    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
-) -> StreamingQuery:
+def clean_table(out: str) -> KeyedTable:
+    """Where ``clean_catalog`` keeps the catalog."""
+    return KeyedTable(f"{out}/clean", ["app"], ["row_id"], "min")
+
+
+def clean_catalog(listings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the clean catalog current: per app, the well-formed rated row with the smallest row_id.
 
     A smaller row_id arriving late replaces the stored row. Dropped rows go to
-    ``out/quarantine``; the catalog is the keyed table at ``out/clean``.
+    ``out/quarantine``; ``clean_table`` reads the catalog.
     """
     reason = F.when(malformed(), F.lit(MALFORMED)).when(~rated(), F.lit(UNRATED))
     tagged = listings.withColumn("reason", reason)
-    table = KeyedTable(f"{out}/clean", ["app"], buckets)
+    table = clean_table(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        write_batch(batch.filter(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
         good = parse_fields(batch.filter(F.col("reason").isNull()).select(*LISTING_COLUMNS))
-        table.upsert(good, ["row_id"], "min")
+        table.upsert(good, batch_id)
         batch.unpersist()
 
     return _start(tagged, write, checkpoint, available_now, "append")
 
 
-def latest_listing(
-    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
-) -> StreamingQuery:
-    """Keep each app's most recently crawled record (ties by larger row_id) at ``out/latest``."""
+def latest_table(out: str) -> KeyedTable:
+    """Where ``latest_listing`` keeps the records."""
+    return KeyedTable(f"{out}/latest", ["app"], ["scraped_at", "row_id"], "max")
+
+
+def latest_listing(listings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each app's most recently crawled record (ties by larger row_id); ``latest_table`` reads them."""
     cols = ["app", "row_id", "scraped_at", "category", "rating", "reviews", "installs"]
-    table = KeyedTable(f"{out}/latest", ["app"], buckets)
+    table = latest_table(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*cols), ["scraped_at", "row_id"], "max")
+        table.upsert(batch.select(*cols), batch_id)
 
     return _start(listings.select(*cols), write, checkpoint, available_now, "append")
 
@@ -104,19 +106,18 @@ def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def daily_table(out: str) -> KeyedTable:
+    """Where ``category_daily_ratings`` keeps its groups; counts only grow, so the largest one wins."""
+    return KeyedTable(f"{out}/daily", ["category", "day"], ["listings", "rated"], "max")
+
+
 def category_daily_ratings(
-    listings: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    lateness: str = LATENESS,
-    buckets: int = BUCKETS,
+    listings: DataFrame, out: str, checkpoint: str, available_now: bool = True, lateness: str = LATENESS
 ) -> StreamingQuery:
     """Per category and UTC crawl day: distinct listings, rated ones and their mean rating.
 
     Copies share row_id and crawl time, so deduplicating on both lets the
-    watermark retire old keys. Each update rewrites the group's row in the
-    keyed table at ``out/daily``; counts only grow, so the largest one wins.
+    watermark retire old keys. ``daily_table`` reads the latest state of each group.
     """
     r = parse_number("rating")
     usable = r.isNotNull() & ~F.isnan(r) & (r <= F.lit(5.0))
@@ -127,91 +128,53 @@ def category_daily_ratings(
         F.avg(F.when(usable, r)).alias("mean_rating"),
     )
     daily = daily.select("category", _utc_day(F.col("w.start")).alias("day"), "listings", "rated", "mean_rating")
-    table = KeyedTable(f"{out}/daily", ["category", "day"], buckets)
+    table = daily_table(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["listings", "rated"], "max")
+        table.upsert(batch, batch_id)
 
     return _start(daily, write, checkpoint, available_now, "update")
 
 
-def _batch_repeats(records: DataFrame, batch_id: int) -> DataFrame:
-    """Per app in one batch of new distinct records: count and the two smallest row ids."""
-    first = records.groupBy("app").agg(F.count(F.lit(1)).alias("records"), F.min("row_id").alias("first_row_id"))
-    later = lookup_join(records, first.select("app", F.col("first_row_id").alias("_first")), ["app"], "left")
-    second = later.filter(F.col("row_id") > F.col("_first")).groupBy("app").agg(F.min("row_id").alias("second_row_id"))
-    summary = lookup_join(first, second, ["app"], "left")
-    return summary.select("app", "records", "first_row_id", "second_row_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
-
+def alert_batch(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Store a batch's new records and alert the apps whose second distinct record is among them.
 
-def _add_repeats(rows: DataFrame) -> DataFrame:
-    """Combine a stored app summary with a batch summary, once per batch id.
-
-    A batch summary counts only when its batch id is newer than the one the
-    stored row last took in, so replaying a batch after a stop adds nothing.
+    A record is new if no earlier batch stored its app and row id, however old
+    it is. Only rows of the batch's apps are taken from the stored records.
     """
-    value = F.struct("records", "first_row_id", "second_row_id", "batch_id")
-    g = rows.groupBy("app", BUCKET).agg(
-        F.max(F.when(F.col("_stored"), value)).alias("s"), F.max(F.when(~F.col("_stored"), value)).alias("b")
-    )
-    take = F.col("b").isNotNull() & (F.col("s").isNull() | (F.col("b.batch_id") > F.col("s.batch_id")))
-    before = F.coalesce(F.col("s.records"), F.lit(0))
-    records = before + F.when(take, F.col("b.records")).otherwise(F.lit(0))
-    ids = F.array_sort(
-        F.filter(
-            F.array(
-                F.col("s.first_row_id"),
-                F.col("s.second_row_id"),
-                F.when(take, F.col("b.first_row_id")),
-                F.when(take, F.col("b.second_row_id")),
-            ),
-            lambda v: v.isNotNull(),
-        )
-    )
-    return g.select(
-        "app",
-        BUCKET,
-        records.alias("records"),
-        F.try_element_at(ids, F.lit(1)).alias("first_row_id"),
-        F.try_element_at(ids, F.lit(2)).alias("second_row_id"),
-        F.when(take, F.col("b.batch_id")).otherwise(F.col("s.batch_id")).alias("batch_id"),
-        ((before < 2) & (records >= 2)).alias("alerted"),
-    )
-
-
-def repeated_app_alerts(
-    listings: DataFrame,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-    lateness: str = LATENESS,
-    buckets: int = BUCKETS,
-) -> StreamingQuery:
-    """Flag apps when their second distinct record arrives.
-
-    Streaming deduplication by record is the only state kept by the stream;
-    each micro-batch of new records is summarized per app (count and two
-    smallest row ids, by aggregation) and added to the keyed table at
-    ``out/apps``, which holds every app seen. Apps crossing two records are
-    written to ``out/alerts/batch=<id>``.
+    spark = batch.sparkSession
+    records = batch.select("app", "row_id").distinct()
+    stored = read_batches(spark, f"{out}/records", before=batch_id)
+    if stored is None:
+        stored = spark.createDataFrame([], records.schema)
+    same_app = F.col("s.app").eqNullSafe(F.col("r.app"))
+    new = records.alias("r").join(stored.alias("s"), same_app & F.col("s.row_id").eqNullSafe(F.col("r.row_id")), "left_anti").persist()
+    apps = new.select("app").distinct()
+    before = stored.alias("s").join(apps.alias("r"), same_app, "left_semi").withColumn("known", F.lit(1))
+    counted = before.unionByName(new.withColumn("known", F.lit(0))).groupBy("app").agg(F.count("*").alias("records"), F.sum("known").alias("known"), F.min("row_id").alias("first_row_id"))
+    crossed = counted.filter("known < 2 and records >= 2")
+    # Apps that cross had at most one record before, so their second smallest id is in the batch or is that record.
+    both = before.unionByName(new.withColumn("known", F.lit(0))).alias("s").join(crossed.alias("r"), same_app & (F.col("s.row_id") > F.col("r.first_row_id")))
+    alerts = both.groupBy("r.app", "r.records", "r.first_row_id").agg(F.min("s.row_id").alias("second_row_id"))
+    write_batch(alerts, f"{out}/alerts", batch_id)
+    write_batch(new, f"{out}/records", batch_id)
+    new.unpersist()
+
+
+def repeated_app_alerts(listings: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Flag apps when their second distinct record arrives, however late.
+
+    ``out/records`` holds the app and row id of every record seen, ``out/alerts``
+    the apps that each batch brought to a second record.
     """
-    deduped = (
-        listings.select("app", "row_id", "scraped_at")
-        .withWatermark("scraped_at", lateness)
-        .dropDuplicates(["row_id", "scraped_at"])
-        .select("app", "row_id")
-    )
-    table = KeyedTable(f"{out}/apps", ["app"], buckets)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merged = table.merge(_batch_repeats(batch, batch_id), _add_repeats)
-        alerts = merged.filter(F.col("alerted")).select("app", "records", "first_row_id", "second_row_id")
-        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
-
-    return _start(deduped, write, checkpoint, available_now, "append")
+    return _start(listings.select("app", "row_id"), lambda batch, batch_id: alert_batch(batch, out, batch_id), checkpoint, available_now, "append")
 
 
-def repeated_apps(spark: SparkSession, out: str) -> DataFrame:
-    """Apps with at least two distinct records, from the table kept by ``repeated_app_alerts``."""
-    apps = spark.read.parquet(f"{out}/apps")
-    return apps.filter(F.col("records") >= 2).select("app", "records", "first_row_id", "second_row_id")
+def repeated_apps(spark: SparkSession, out: str) -> DataFrame | None:
+    """Apps with at least two distinct records, with their number and two smallest row ids; None before the first batch."""
+    records = read_batches(spark, f"{out}/records")
+    if records is None:
+        return None
+    firsts = records.groupBy("app").agg(F.count("*").alias("records"), F.min("row_id").alias("first_row_id")).filter("records >= 2")
+    later = records.alias("s").join(firsts.alias("r"), F.col("s.app").eqNullSafe(F.col("r.app")) & (F.col("s.row_id") > F.col("r.first_row_id")))
+    return later.groupBy("r.app", "r.records", "r.first_row_id").agg(F.min("s.row_id").alias("second_row_id"))

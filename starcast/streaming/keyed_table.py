@@ -1,83 +1,59 @@
 """A parquet table kept current by key, for streaming upserts without a table format.
 
-Rows are spread over hash buckets of the key, stored as partitions. A merge
-reads only the buckets the batch touches, picks one winner per key among the
-stored and incoming rows, and rewrites just those buckets with dynamic
-partition overwrite. Picking a winner by a fixed order (smallest row id,
-latest crawl time, largest count) makes a merge idempotent, so replaying a
-micro-batch after a stop changes nothing.
+Each micro-batch adds one folder with its own rows and never touches another,
+so what a batch writes follows its size, a stop in the middle harms nothing
+stored before, and a batch delivered again replaces exactly its own folder.
+Reading picks one row per key by a fixed order: smallest row id, latest crawl
+time or largest count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from starcast.session import materialize
 
-BUCKET = "_bucket"
 
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All rows written to ``path`` (by batches before a given one), or None if no batch wrote there yet."""
+    if before == 0:
+        return None
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows.drop("batch") if before is None else rows.filter(F.col("batch") < before).drop("batch")
 
-class KeyedTable:
-    """A table at ``path`` holding one row per value of ``keys`` (null is a key value)."""
 
-    def __init__(self, path: str, keys: list[str], buckets: int = 16):
-        self.path = path
-        self.keys = keys
-        self.buckets = buckets
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one batch, in place of those an interrupted delivery of it left."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The current rows, or None before the first merge."""
-        stored = self._stored(spark)
-        return None if stored is None else stored.drop(BUCKET)
+class KeyedTable:
+    """A table at ``path`` holding one row per value of ``keys`` (null is a key value).
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge ``batch`` into the table with ``combine`` and return the rewritten rows.
+    Of several rows with a key, the one with the smallest (``pick="min"``) or
+    largest values in ``order`` counts.
+    """
 
-        ``combine`` receives the incoming rows and the stored rows of the
-        touched buckets, told apart by the boolean column ``_stored``, and
-        returns one row per key with the table's columns plus the bucket
-        (extra columns are allowed and returned, but not stored).
-        """
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-        incoming = batch.withColumn(BUCKET, bucket)
-        if incoming.isEmpty():
-            return combine(incoming.withColumn("_stored", F.lit(False)))
-        rows = incoming.withColumn("_stored", F.lit(False))
-        stored = self._stored(spark)
-        if stored is not None:
-            touched = incoming.select(BUCKET).distinct()
-            old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*incoming.columns)
-            rows = old.withColumn("_stored", F.lit(True)).unionByName(rows)
-        # Detach from the files about to be replaced before writing over them.
-        merged = materialize(combine(rows))
-        (
-            merged.select(*incoming.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        return merged
+    def __init__(self, path: str, keys: list[str], order: list[str], pick: str = "min"):
+        self.path, self.keys, self.order, self.pick = path, keys, order, pick
 
-    def upsert(self, batch: DataFrame, order: list[str], pick: str = "min") -> None:
-        """Merge ``batch``: per key keep the row with the smallest (or largest) ``order`` struct."""
-        columns = [c for c in batch.columns if c not in self.keys]
-        fields = [*order, *[c for c in columns if c not in order]]
-        agg = F.min if pick == "min" else F.max
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in self.keys]
+        fields = [*self.order, *[c for c in others if c not in self.order]]
+        choose = F.min if self.pick == "min" else F.max
+        best = rows.groupBy(*self.keys).agg(choose(F.struct(*fields)).alias("_w"))
+        return best.select(*[c if c in self.keys else F.col(f"_w.{c}").alias(c) for c in rows.columns])
 
-        def winner(rows: DataFrame) -> DataFrame:
-            best = rows.groupBy(*self.keys, BUCKET).agg(agg(F.struct(*fields)).alias("_w"))
-            return best.select(*self.keys, BUCKET, *[F.col(f"_w.{c}").alias(c) for c in columns])
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, at most one per key."""
+        write_batch(self._winners(batch), self.path, batch_id)
 
-        self.merge(batch, winner)
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current row of every key, or None before the first batch."""
+        rows = read_batches(spark, self.path)
+        return None if rows is None else self._winners(rows)

@@ -3,14 +3,13 @@ import tempfile
 
 import pytest
 
-from starcast.session import local_session
+from starcast.session import local_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app_name="starcast-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starcast-test-ckpt-"))
+    shared_dir(session)
     yield session
 
 

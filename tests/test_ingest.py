@@ -117,3 +117,14 @@ def test_rating_run_equals_leaderboard_of_numbered_records(spark, data_root, scr
     assert sorted(got) == list(range(1, 8))
     for step, value in want.items():
         assert (value is None and got[step] is None) or abs(got[step] - value) < 1e-12
+
+
+def test_long_and_badly_quoted_fields(spark):
+    from starcast.sources.export_csv import split_fields
+
+    # Made-up lines: very long quoted fields, quotes in mid-field, a quote that is never closed, empty and missing fields.
+    long_text, doubled = "x, " * 30_000, '""' * 20_000
+    lines = [f'"{long_text}",b', f'"{doubled}",b', '"a,b"c,d', '"a,b', '"",,z']
+    got = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string").select("i", split_fields(F.col("x")).alias("f"))
+    want = [[long_text, "b"], ['"' * 20_000, "b"], ['"a,b"c', "d"], ['"a,b'], ["", None, "z"]]
+    assert [r.f for r in got.orderBy("i").collect()] == want

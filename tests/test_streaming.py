@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.clean import clean_catalog
 from starcast.sources.export_csv import parse_export_lines
+from starcast.plans import stream_queries
 from starcast.streaming import jobs
+from starcast.streaming.keyed_table import KeyedTable
 from tests.listings import listing_rows
 
 T0 = datetime.datetime(2026, 3, 1)
@@ -51,12 +53,12 @@ def test_streams_resume_and_match_batch(spark):
         _run(job, spark, src, os.path.join(out, job.__name__))
 
     every = listing_rows(spark, [r for g in groups for r in g])
-    clean = spark.read.parquet(os.path.join(out, "clean_catalog", "clean")).drop("_bucket")
+    clean = jobs.clean_table(os.path.join(out, "clean_catalog")).read(spark)
     want = clean_catalog(every)
     assert clean.select(*want.columns).exceptAll(want).count() == 0 and clean.count() == want.count() == 3
     assert {r.app: r.row_id for r in clean.collect()} == {"A": 5, "B": 11, None: 13}
 
-    latest = {r.app: r.row_id for r in spark.read.parquet(os.path.join(out, "latest_listing", "latest")).collect()}
+    latest = {r.app: r.row_id for r in jobs.latest_table(os.path.join(out, "latest_listing")).read(spark).collect()}
     assert latest == {"A": 12, "B": 18, None: 17, "C": 14, "D": 15}
 
     rep = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in jobs.repeated_apps(spark, os.path.join(out, "repeated_app_alerts")).collect()}
@@ -64,7 +66,7 @@ def test_streams_resume_and_match_batch(spark):
     assert sorted(r.app or "" for r in alerts) == ["", "A", "B"]
     assert rep == {"A": (3, 5, 10), "B": (3, 11, 16), None: (2, 13, 17)}
 
-    daily = spark.read.parquet(os.path.join(out, "category_daily_ratings", "daily"))
+    daily = jobs.daily_table(os.path.join(out, "category_daily_ratings")).read(spark)
     tools = {r.day: (r.listings, r.rated) for r in daily.filter(F.col("category") == "TOOLS").collect()}
     assert tools == {datetime.date(2026, 3, 1): (6, 5), datetime.date(2026, 2, 25): (1, 1), datetime.date(2026, 3, 2): (2, 2)}
 
@@ -84,23 +86,35 @@ def test_line_stream_matches_batch(spark, data_root):
     assert got.exceptAll(want).count() == 0
 
 
-def test_replayed_batch_changes_nothing(spark):
-    from starcast.streaming.jobs import _add_repeats, _batch_repeats
-    from starcast.streaming.keyed_table import KeyedTable
-
+def test_replayed_batch_repeats_its_alerts(spark):
     base = tempfile.mkdtemp(prefix="starcast-replay-")
-    table = KeyedTable(os.path.join(base, "apps"), ["app"], 4)
     first = spark.createDataFrame([("A", 3), ("A", 1), ("B", 2), (None, 9)], "app string, row_id long")
-    second = spark.createDataFrame([("A", 0), ("B", 7), ("C", 4)], "app string, row_id long")
-    table.merge(_batch_repeats(first, 0), _add_repeats)
-    table.merge(_batch_repeats(second, 1), _add_repeats)
-    # The same batch delivered again after a stop.
-    table.merge(_batch_repeats(second, 1), _add_repeats)
-    got = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in table.read(spark).collect()}
-    assert got == {"A": (3, 0, 1), "B": (2, 2, 7), "C": (1, 4, None), None: (1, 9, None)}
-
-    latest = KeyedTable(os.path.join(base, "latest"), ["app"], 4)
+    second = spark.createDataFrame([("A", 0), ("A", 3), ("B", 7), ("B", 2), ("C", 4)], "app string, row_id long")
+    jobs.alert_batch(first, base, 0)
+    for _ in range(2):  # the second batch is delivered again after a stop
+        jobs.alert_batch(second, base, 1)
+        alerts = {r.app: r.batch for r in spark.read.parquet(f"{base}/alerts").collect()}
+        assert alerts == {"A": 0, "B": 1}
+        got = {r.app: (r.records, r.first_row_id, r.second_row_id) for r in jobs.repeated_apps(spark, base).collect()}
+        assert got == {"A": (3, 0, 1), "B": (2, 2, 7)}
+
+    latest = KeyedTable(f"{base}/latest", ["app"], ["t", "row_id"], "max")
     rows = spark.createDataFrame([("A", 5, 2), ("A", 6, 1), ("B", 1, 1)], "app string, row_id long, t long")
     for _ in range(2):
-        latest.upsert(rows, ["t", "row_id"], "max")
+        latest.upsert(rows, 0)
     assert {r.app: r.row_id for r in latest.read(spark).collect()} == {"A": 5, "B": 1}
+
+
+def test_queries_read_tables_of_one_or_many_files(spark):
+    base = tempfile.mkdtemp(prefix="starcast-many-")
+    every = listing_rows(spark, [r for g in _rows() for r in g])
+    every.repartition(3).write.parquet(os.path.join(base, "app_listings.parquet"))
+    got = stream_queries.stream_latest_listing(spark, base)
+    assert {r.app: r.row_id for r in got.collect()} == {"A": 12, "B": 18, None: 17, "C": 14, "D": 15}
+    # The second record of this app comes two months after the first.
+    late = listing_rows(spark, [{"row_id": 1, "app": "L", "scraped_at": T0}, {"row_id": 2, "app": "M", "scraped_at": T0 + datetime.timedelta(days=60)}])
+    folder = tempfile.mkdtemp(prefix="starcast-late-")
+    late.coalesce(1).write.parquet(os.path.join(folder, "app_listings.parquet"))
+    again = listing_rows(spark, [{"row_id": 0, "app": "M", "scraped_at": T0}])
+    again.coalesce(1).write.mode("append").parquet(os.path.join(folder, "app_listings.parquet"))
+    assert [tuple(r) for r in stream_queries.stream_repeated_app_alerts(spark, folder).collect()] == [("M", 2, 0, 2)]
