@@ -145,6 +145,11 @@ class WordBpe:
         """Token texts joined by spaces, as a vocabulary file without a decoder defines it."""
         return " ".join([self.names[i] for i in ids])
 
+    def forget(self) -> None:
+        """Give back the memory of kept words; a worker process outlives its task."""
+        self.words.clear()
+        self.fits.clear()
+
     def word(self, word: bytes) -> tuple[int, str, str]:
         """Number of ids of a word, the ids and the decoded text, each led by a space."""
         got = self.words.get(word)
@@ -204,5 +209,6 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
                     out["ids"] = pa.array(columns[0], pa.list_(pa.int32()))
                 out |= {"ids_sha256": pa.array(columns[1], pa.string()), "decoded_sha256": pa.array(columns[2], pa.string())}
                 yield pa.RecordBatch.from_pydict(out)
+        encoder.forget()
 
     return documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).mapInArrow(run, schema)

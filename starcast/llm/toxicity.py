@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.linear import fit_calibration, fit_svm, sigmoid
-from starcast.llm.words import WordMemo, Words, find_words, slices
+from starcast.llm.words import WordMemo, Words, find_words, mix, slices, windows
 
 GAP_DECAY = 0.75
 MAX_TRAINING_TEXTS = 3000
@@ -108,21 +108,36 @@ class ToxicityModel(NamedTuple):
         return sigmoid(self.slope * margin + self.offset)
 
 
+def _whole(text: bytes) -> bool:
+    """Whether bytes end with a whole character."""
+    return len(text.decode("utf-8", "ignore").encode()) == len(text)
+
+
 def _pick_landmarks(toxic: dict[bytes, set[int]], clean: bytes, texts: int) -> list[bytes]:
     """Strings that no clean word holds and that together occur at least twice in most toxic texts.
 
     The string found in most texts comes first. Later ones must differ from it
     and be found in texts that hold fewer than two of those chosen before.
     """
-    found: dict[str, set[int]] = {}
-    for word, ids in toxic.items():
-        word = word.decode("utf-8", "ignore")
-        if len(word) <= _WIDTH:
-            for size in range(4, 11):
-                for i in range(len(word) - size + 1):
-                    found.setdefault(word[i : i + size], set()).update(ids)
     least = max(2, round(0.005 * texts))
-    left = sorted(((s.encode(), ids) for s, ids in found.items() if len(ids) >= least), key=lambda x: (-len(x[1]), -len(x[0]), x[0]))
+    found: dict[bytes, set[int]] = {}
+    words = [w for w in toxic if len(w) <= _WIDTH]
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    data = np.frombuffer(b"\n".join([*words, b""]), np.uint8)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    weight = np.array([len(toxic[w]) for w in words])
+    values, starts = mix(data.astype(np.uint64) + np.uint64(1)), np.cumsum(sizes) - sizes
+    for size in range(4, 11):
+        # Count by hash first: only strings that may be frequent become objects.
+        keys = windows(values, size)
+        at = np.flatnonzero((owner[: len(keys)] == owner[size - 1 :]) & (data[size - 1 :] != 10) & ((data[: len(keys)] & 0xC0) != 0x80)) if len(keys) else np.zeros(0, np.int64)
+        _, back = np.unique(keys[at], return_inverse=True)
+        often = np.bincount(back, weight[owner[at]], 1)[back] >= least if len(at) else np.zeros(0, bool)
+        for i in at[often].tolist():
+            word = words[owner[i]]
+            begin = i - int(starts[owner[i]])
+            found.setdefault(word[begin : begin + size], set()).update(toxic[word])
+    left = sorted(((s, ids) for s, ids in found.items() if len(ids) >= least and _whole(s)), key=lambda x: (-len(x[1]), -len(x[0]), x[0]))
     left = [x for x in left[:5000] if x[0] not in clean]
     chosen: list[bytes] = []
     held: dict[int, int] = {}
