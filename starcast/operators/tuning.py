@@ -29,7 +29,7 @@ from starcast.operators.effects import (
     table_from_sums,
 )
 from starcast.operators.joins import MAX_BROADCAST_ROWS, lookup_join
-from starcast.session import materialize_counted
+from starcast.session import materialize, materialize_counted
 
 GRID_SIZE = 1601
 GRID_STEP = 0.25
@@ -61,12 +61,14 @@ def lambda_curve(
     grid_step: float = GRID_STEP,
     sums: DataFrame | None = None,
     sums_rows: int | None = None,
+    unseen_adds_zero: bool = False,
 ) -> DataFrame:
     """(lam, rmse) for each grid value: holdout RMSE after adding ``factor`` at that penalty.
 
     RMSE is null when a holdout row has no residual or a holdout level is absent
-    from training, since such a row gets no prediction. ``sums`` may pass the
-    training ``level_sums`` when they are already computed.
+    from training, since such a row gets no prediction; with ``unseen_adds_zero``
+    an absent level has effect 0 instead. ``sums`` may pass the training
+    ``level_sums`` when they are already computed.
     """
     train = sums if sums is not None else level_sums(train_residuals, factor)
     hold = holdout_residuals.groupBy(factor).agg(
@@ -91,8 +93,11 @@ def lambda_curve(
     )
     points = points.unionByName(filler).withColumn("lam", F.col("_i") * F.lit(grid_step))
     effect = F.col("_s") / (F.col("_n") + F.col("lam"))
+    unseen = F.col("_n").isNull() & (F.col("_m") > 0)
+    if unseen_adds_zero:
+        effect, unseen = F.coalesce(effect, F.lit(0.0)), F.lit(False)
     sq = F.col("_m") * (F.col("_v") + F.pow(F.col("_e") - effect, 2))
-    unscored = F.sum(F.col("_missing")) + F.count_if(F.col("_n").isNull() & (F.col("_m") > 0))
+    unscored = F.sum(F.col("_missing")) + F.count_if(unseen)
     rmse = F.when(unscored > 0, F.lit(None).cast("double")).otherwise(F.sqrt(F.try_divide(F.sum(sq), F.sum("_m"))))
     return points.groupBy("lam").agg(rmse.cast("double").alias("rmse"))
 
@@ -159,3 +164,28 @@ def tune(
         fitter.add_table(f, lam, table, n_levels)
         hold = subtract_effect(hold, table, f, n_levels)
     return Tuning(stages, fitter.model)
+
+
+def added_effect(train: DataFrame, holdout: DataFrame, model: AdditiveModel, factor: str) -> DataFrame:
+    """What one more factor would add to a fitted model, its penalty tuned on the holdout.
+
+    One row per training level of ``factor``: the level, n, effect, and on every
+    row lambda and the holdout RMSE before and after. A holdout level without
+    training rows gets an effect of 0.
+    """
+    def left_over(rows: DataFrame) -> DataFrame:
+        scored = model.transform(rows.select(model.target, *model.factors, factor))
+        return scored.select(factor, (F.col(model.target) - F.col("prediction")).alias(RESIDUAL))
+
+    hold = materialize(left_over(holdout))
+    sums, n_levels = materialize_counted(level_sums(left_over(train), factor))
+    lam, after = best_lambda(lambda_curve(None, hold, factor, sums=sums, sums_rows=n_levels, unseen_adds_zero=True))
+    before = hold.agg(F.sqrt(F.avg(F.pow(RESIDUAL, F.lit(2))))).first()[0]
+    return table_from_sums(sums, factor, lam).select(
+        factor,
+        "n",
+        "effect",
+        F.lit(lam).alias("lambda"),
+        F.lit(before).cast("double").alias("rmse_before"),
+        F.lit(after).cast("double").alias("rmse_after"),
+    )

@@ -15,7 +15,7 @@ from starcast.operators.evaluate import top_rows
 from starcast.operators.ordering import ordinal
 from starcast.plans.study import TARGET, CatalogStudy
 from starcast.plans.tables import write_table
-from starcast.session import output_dir
+from starcast.session import materialize, output_dir
 from starcast.sources.listings import LISTING_COLUMNS, read_listings
 
 
@@ -238,3 +238,24 @@ def score_unrated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first.join(study.clean.select("app"), first["app"].eqNullSafe(study.clean["app"]), "left_anti")
     first = first.withColumn("installs", cleaning.parse_installs("installs"))
     return study.tuned.transform(first)
+
+
+def price_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps, mean rating and mean reviews per price band, with paid apps compared to free ones."""
+    return reports.price_tier_report(_clean(spark, data_dir))
+
+
+def size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean apps per band of download size."""
+    return reports.size_distribution(_clean(spark, data_dir))
+
+
+def app_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical name of every spelling; writes the clean catalog with one record per canonical name."""
+    listings = read_listings(spark, data_dir)
+    names = materialize(reports.canonical_names(listings))
+    rated = cleaning.rated_rows(listings).withColumn("_name", reports.name_key("app"))
+    first = cleaning.parse_fields(cleaning.first_row_per_key(rated, "_name", "row_id", LISTING_COLUMNS))
+    renamed = first.join(names.select("app", "canonical_app"), "app", "left").withColumn("app", F.col("canonical_app"))
+    write_table(renamed.select(*LISTING_COLUMNS), f"{output_dir(spark, data_dir, 'app_name_resolution')}/clean")
+    return names

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starcast.functions.stats import round_half_even_exact
 from starcast.operators.evaluate import holdout_rmse, leaderboard, prediction_summary as summarize_predictions
 from starcast.operators.evaluate import residuals_by, top_rows
-from starcast.operators.split import HOLDOUT, split_strata as strata_table
+from starcast.operators.split import HOLDOUT, TRAINING, split_strata as strata_table
+from starcast.operators.tuning import added_effect
 from starcast.plans.study import TARGET, CatalogStudy
 from starcast.plans.tables import write_table
 from starcast.session import output_dir
@@ -21,8 +22,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every clean row in the seeded, stratified 10% holdout; writes both sides."""
     study = CatalogStudy.from_folder(spark, data_dir)
     root = output_dir(spark, data_dir, "holdout_split")
-    write_table(study.training, f"{root}/training")
-    write_table(study.holdout, f"{root}/holdout")
+    write_table(study.side_rows(TRAINING), f"{root}/training")
+    write_table(study.side_rows(HOLDOUT), f"{root}/holdout")
     return study.split.select(
         "row_id", F.col("stratum").cast("int").alias("stratum"), "side", "moved"
     )
@@ -116,6 +117,12 @@ def training_tuned_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return CatalogStudy.from_folder(spark, data_dir).tuned.effects()
 
 
+def effects_by_content_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content rating as a fourth tuned effect, with the holdout RMSE before and after adding it."""
+    study = CatalogStudy.from_folder(spark, data_dir)
+    return added_effect(study.side_rows(TRAINING), study.side_rows(HOLDOUT), study.tuned, "content_rating")
+
+
 def _scored_catalog(study: CatalogStudy) -> DataFrame:
     cols = ["row_id", "app", "category", "installs", "genres", TARGET]
     return study.refit.transform(study.clean.select(*cols, "type"))
@@ -129,7 +136,7 @@ def catalog_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_holdout(study: CatalogStudy) -> DataFrame:
-    return study.refit.transform(study.holdout.select("row_id", "app", *study.factors, TARGET))
+    return study.refit.transform(study.side_rows(HOLDOUT).select("row_id", "app", *study.factors, TARGET))
 
 
 def residuals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +199,11 @@ def top_reviewed_apps(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     """The most-reviewed training apps."""
     study = CatalogStudy.from_folder(spark, data_dir)
     order = [F.col("reviews").desc_nulls_last(), F.col("row_id").asc()]
-    return top_rows(study.training, order, n, ["row_id", "app", "reviews"])
+    return top_rows(study.side_rows(TRAINING), order, n, ["row_id", "app", "reviews"])
 
 
 def least_reviewed_apps(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The least-reviewed training apps."""
     study = CatalogStudy.from_folder(spark, data_dir)
     order = [F.col("reviews").asc_nulls_last(), F.col("row_id").asc()]
-    return top_rows(study.training, order, n, ["row_id", "app", "reviews"])
+    return top_rows(study.side_rows(TRAINING), order, n, ["row_id", "app", "reviews"])

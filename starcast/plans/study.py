@@ -16,7 +16,8 @@ from starcast.operators.clean import clean_catalog
 from starcast.operators.effects import FACTORS, AdditiveModel, StagewiseFit, fit, global_mean, residuals_after, table_from_sums
 from starcast.operators.split import HOLDOUT, TRAINING, holdout_split, rating_breaks
 from starcast.operators.tuning import Tuning, level_sums, tune
-from starcast.session import materialize, materialize_counted
+from starcast.plans.tables import write_table
+from starcast.session import materialize_counted, run_token, shared_dir
 from starcast.sources.listings import read_listings
 
 TARGET = "rating"
@@ -60,7 +61,8 @@ class CatalogStudy:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(clean_catalog(self.listings))
+        """The clean catalog as a Parquet table, so that later steps read only their columns."""
+        return write_table(clean_catalog(self.listings), f"{shared_dir(self.spark)}/clean-{run_token()}")
 
     @cached_property
     def breaks(self) -> list[float]:
@@ -68,8 +70,8 @@ class CatalogStudy:
 
     @cached_property
     def split(self) -> DataFrame:
-        """Clean rows with stratum, side and moved."""
-        return holdout_split(self.clean, TARGET, self.factors, self.fraction, self.seed, breaks=self.breaks)
+        """Row id, rating and factors of the clean rows with stratum, side and moved."""
+        return holdout_split(self.clean.select("row_id", TARGET, *self.factors), TARGET, self.factors, self.fraction, self.seed, breaks=self.breaks)
 
     @property
     def training(self) -> DataFrame:
@@ -79,6 +81,11 @@ class CatalogStudy:
     def holdout(self) -> DataFrame:
         return self.split.filter(F.col("side") == HOLDOUT)
 
+    def side_rows(self, side: str) -> DataFrame:
+        """All columns of the clean rows on one side of the split."""
+        drawn = self.split.filter(F.col("side") == side).select("row_id", "stratum", "moved", "side")
+        return self.clean.join(drawn, "row_id")
+
     @cached_property
     def mu(self) -> float | None:
         """Mean training rating."""
