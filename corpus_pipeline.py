@@ -23,7 +23,8 @@ def _like(documents: DataFrame, source: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.7 or more."""
-    model = toxicity.train(queries.labelled_texts(docs, queries.read_table(spark, sf_dir, "labels"), "toxic"))
+    labelled = queries.labelled_texts(docs, queries.read_table(spark, sf_dir, "labels"), "toxic")
+    model = toxicity.train(labelled, texts=docs.select(F.col("doc_id").alias("id"), "text"))
     scored = toxicity.score(docs, model, keep=docs.columns)
     return scored.filter(F.col("toxicity") < queries.TOXIC_THRESHOLD).drop("toxicity")
 

@@ -38,7 +38,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     (1 from a score of 0.7 on).
     """
     documents = read_table(spark, data_dir, "documents")
-    model = toxicity.train(labelled_texts(documents, read_table(spark, data_dir, "labels"), "toxic", fold("doc_id", 3) != 1))
+    labelled = labelled_texts(documents, read_table(spark, data_dir, "labels"), "toxic", fold("doc_id", 3) != 1)
+    model = toxicity.train(labelled, texts=documents.select(F.col("doc_id").alias("id"), "text"))
     scored = toxicity.score(documents, model)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_THRESHOLD).cast("int").alias("predicted"))
 

@@ -152,12 +152,14 @@ def _pick_landmarks(toxic: dict[bytes, set[int]], clean: bytes, texts: int) -> l
     return chosen
 
 
-def train(labelled: DataFrame, order: Column | None = None) -> ToxicityModel:
+def train(labelled: DataFrame, order: Column | None = None, texts: DataFrame | None = None) -> ToxicityModel:
     """Learn from rows (id, text, toxic) with toxic 0 or 1.
 
     At most ``MAX_TRAINING_TEXTS`` texts of each class are used, the first by a
     hash of their ids. Rows without a label are ignored. If a class is missing,
-    the model gives every text the share of toxic rows.
+    the model gives every text the share of toxic rows. ``texts`` may name the
+    table (id, text) to read the chosen texts from, so that only ids are
+    shuffled where ``labelled`` is a join.
     """
     ranked = labelled.filter(F.col("toxic").isNotNull()).select("id", "toxic")
     chosen = None
@@ -165,8 +167,8 @@ def train(labelled: DataFrame, order: Column | None = None) -> ToxicityModel:
         some = ranked.filter(F.col("toxic") == value).orderBy(F.xxhash64("id") if order is None else order, "id").limit(MAX_TRAINING_TEXTS)
         chosen = some if chosen is None else chosen.unionByName(some)
     chosen = F.broadcast(chosen.withColumnRenamed("toxic", "label"))
-    texts = labelled.join(chosen, "id").select("id", "label", F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
-    words = texts.select("id", "label", F.explode(F.array_distinct(F.split(F.lower("sentence"), r"[\x20\x09-\x0D]+"))).alias("word")).filter("word != ''")
+    sentences = (labelled if texts is None else texts).select("id", "text").join(chosen, "id").select("id", "label", F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
+    words = sentences.select("id", "label", F.explode(F.array_distinct(F.split(F.lower("sentence"), r"[\x20\x09-\x0D]+"))).alias("word")).filter("word != ''")
     counted = words.groupBy("word").agg(F.max(1 - F.col("label")).alias("clean"), F.collect_set(F.when(F.col("label") == 1, F.col("id"))).alias("ids")).toArrow()
     clean, toxic = [], {}
     for word, harmless, ids in zip(counted["word"].to_pylist(), counted["clean"].to_pylist(), counted["ids"].to_pylist()):
