@@ -50,11 +50,13 @@ def _means(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarra
     return (total[last] - total[first]) / np.maximum(1, last - first)
 
 
-def train(labelled: DataFrame) -> QualityModel:
+def train(labelled: DataFrame, texts: DataFrame | None = None) -> QualityModel:
     """Learn from rows (id, text, quality) with quality 0 or 1; at most ``MAX_TRAINING_TEXTS``, the first by a hash of their ids.
 
     Two thirds fit the weights and the rest the calibration. Rows without a
     label are ignored; without rows of both classes the model scores all alike.
+    ``texts`` may name the table (id, text) to read the chosen texts from, so
+    that only ids are shuffled where ``labelled`` is a join.
     """
     chosen = labelled.filter(F.col("quality").isNotNull()).select("id", F.col("quality").alias("label")).orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING_TEXTS)
 
@@ -69,7 +71,7 @@ def train(labelled: DataFrame) -> QualityModel:
                     rows.append(np.concatenate(counts).astype(np.float32).tobytes())
                 yield pa.RecordBatch.from_pydict({"label": part.column("label"), "vector": pa.array(rows, pa.binary())})
 
-    rows = labelled.join(F.broadcast(chosen), "id").select(F.col("label").cast("int"), "text").mapInArrow(vectors, "label int, vector binary").toArrow()
+    rows = (labelled if texts is None else texts).select("id", "text").join(F.broadcast(chosen), "id").select(F.col("label").cast("int"), "text").mapInArrow(vectors, "label int, vector binary").toArrow()
     y = np.array(rows["label"].to_pylist(), float)
     if len(set(y)) < 2:
         return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0, 2.0 if len(y) and y[0] else 0.0)

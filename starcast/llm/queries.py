@@ -52,7 +52,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, rule verdict and learned quality of every document."""
     documents = read_table(spark, data_dir, "documents")
-    model = quality.train(labelled_texts(documents, read_table(spark, data_dir, "labels"), "quality"))
+    labelled = labelled_texts(documents, read_table(spark, data_dir, "labels"), "quality")
+    model = quality.train(labelled, texts=documents.select(F.col("doc_id").alias("id"), "text"))
     return quality.assess(documents, model)
 
 
