@@ -5,6 +5,9 @@ their first words, with words that hold a digit taken as variable. Within a leaf
 that many documents reach, a place where no word prevails is variable too. The
 rest is the leaf's template; a line that fits it belongs to it, any other line
 is a template of its own.
+
+Copies of a text share all their lines, which says nothing about the lines. Near
+duplicates therefore count as one document and are treated alike.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.membership import key_bitmap, maybe_in
+from starcast.llm.near_duplicates import near_duplicates
 from starcast.llm.words import Words, find_words, mix, slices
 from starcast.session import materialize
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
-"""Documents that must hold a template before it is dropped."""
+"""Documents that must hold a template before it is dropped. Near duplicates count once."""
 MIN_FIT = 0.7
 """Share of a line's words that must be fixed words of the leaf's template."""
 _VARIABLE = np.uint64(1)
@@ -60,8 +64,9 @@ def _leaves(begin: np.ndarray, end: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines to drop, as rows (key, line): ``key`` tells the text, ``line`` counts from 0.
 
-    A template is dropped when at least 10 different ids hold it, except in the
-    document with the smallest of these ids, so that every template stays once.
+    A template is dropped when at least 10 documents hold it that are not near
+    duplicates of each other. It stays in the document with the smallest id and
+    in the near duplicates of that one, so that copies lose the same lines.
     Texts without an id or without words have no such lines.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
@@ -114,8 +119,10 @@ def recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column
     fits = (same >= MIN_FIT * F.size("words")) & (odd == 0)
     named = distinct.join(templates, "leaf").select("leaf", "words", F.when(fits, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "words")).alias("template"))
     placed = materialize(lines.join(named, ["leaf", "words"]).select("key", "id", "line", "template"))
-    recurring = placed.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter(F.col("n") >= MIN_DOCUMENTS)
-    return placed.join(recurring, "template").filter(F.col("id") != F.col("first")).select("key", "line").distinct()
+    copies = near_duplicates(texts, "id").filter("not kept and id is not null").groupBy("id").agg(F.min("component_id").alias("group"))
+    placed = placed.join(materialize(copies), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    recurring = placed.select("template", "group").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("group").alias("first")).filter(F.col("n") >= MIN_DOCUMENTS)
+    return placed.join(recurring, "template").filter(F.col("group") != F.col("first")).select("key", "line").distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
