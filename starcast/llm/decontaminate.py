@@ -3,7 +3,7 @@
 A spaced seed hashes some words of a short window and ignores the others, so a
 changed word at an ignored place leaves the hash the same. Seeds of benchmark
 items and texts are joined; around every hit the two texts are laid side by
-side and the best stretch of agreeing words is measured.
+side and a stretch in which enough words agree is measured.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from starcast.llm.words import find_words, slices, windows
 from starcast.session import materialize
 
 SPAN = 12
-SEEDS = ((0, 1, 3, 4, 6, 8, 9, 11), (0, 2, 3, 5, 6, 7, 10, 11), (0, 1, 2, 5, 7, 9, 10, 11))
-"""Positions of a 12-word window that each seed compares."""
+SEEDS = ((0, 2, 3, 7, 10, 11), (1, 4, 5, 6, 7, 9), (0, 1, 4, 8, 10, 11), (2, 3, 5, 6, 8, 9), (1, 2, 3, 4, 7, 8), (0, 5, 6, 9, 10, 11))
+"""Positions of a 12-word window that each seed compares.
+
+Wherever the changed words stand, a passage of 12 words or more in which 80 %
+agree holds a window in which one of these seeds sees no changed word.
+"""
 SHORTEST = 5
 """Items with fewer words are not looked for; those with up to 11 must occur word for word."""
 MIN_WORDS = 13
-MIN_AGREEMENT = 0.8
 
 
 def _seeds(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[np.ndarray, int]]:
@@ -55,12 +58,22 @@ def _benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     return benchmark.mapInArrow(run, f"item {benchmark.schema['item'].dataType.simpleString()}, size int, seed bigint, item_at int")
 
 
-def _best_stretch(same: np.ndarray) -> tuple[int, int]:
-    """The stretch of aligned words with the highest score, where a disagreement costs four agreements."""
+def _stretch(same: np.ndarray, least: int) -> tuple[int, int]:
+    """A stretch of aligned words in which 80 % agree, or an empty one if none has ``least`` words.
+
+    With a disagreement costing four agreements, these are the stretches whose
+    score is not negative. The one with the highest score has the clearest ends;
+    if it is too short, the longest one counts.
+    """
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
     lowest = np.minimum.accumulate(total)
     end = int(np.argmax(total - lowest))
-    return int(np.argmin(total[: end + 1])), end
+    start = int(np.argmin(total[: end + 1]))
+    if end - start < least:
+        starts = np.searchsorted(-lowest, -total)
+        end = int(np.argmax(np.arange(len(total)) - starts))
+        start = int(starts[end])
+    return (start, end) if end - start >= least else (0, 0)
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -112,11 +125,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_column: str = "
                 a, b = np.frombuffer(text.as_buffer(), np.uint64), np.frombuffer(item.as_buffer(), np.uint64)
                 first, last = max(0, -shift), min(len(b), len(a) - shift)
                 same = a[first + shift : last + shift] == b[first:last]
-                start, end = _best_stretch(same)
-                n_same = int(same[start:end].sum())
-                if end - start >= min(MIN_WORDS, len(b)) and n_same >= MIN_AGREEMENT * (end - start):
+                start, end = _stretch(same, min(MIN_WORDS, len(b)))
+                if end > start:
                     keep.append(k)
-                    rows.append((start + first + shift, end - start, n_same))
+                    rows.append((start + first + shift, end - start, int(same[start:end].sum())))
             start, n, same = zip(*rows) if rows else ((), (), ())
             kept = batch.select(["id", "item"]).take(pa.array(keep, pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(x, pa.int32()) for x in (start, n, same))], ["id", "item", "start", "n_words", "n_same"])
