@@ -103,8 +103,8 @@ def token_counts(documents: DataFrame, pieces: list[tuple[str, float]], id_colum
     """Number of words and of unigram tokens of each whole text, one row per input row.
 
     A null or empty text has none; ids may be null or repeated, and other
-    columns are ignored. Letters A-Z count as lower case. ``pieces`` is a
-    vocabulary of fixed size and travels with the job.
+    columns are ignored. Capitals count as written, as the vocabulary has pieces
+    of its own for them. ``pieces`` has a fixed size and travels with the job.
     """
     held = documents.sparkSession.sparkContext.broadcast(pieces)
     id_type = documents.schema[id_column].dataType.simpleString()
@@ -113,7 +113,7 @@ def token_counts(documents: DataFrame, pieces: list[tuple[str, float]], id_colum
         memo = WordMemo(PrefixCounter(held.value))
         for batch in batches:
             for part in slices(batch):
-                words = find_words(part.column("text"))
+                words = find_words(part.column("text"), lower=False)
                 tokens = words.per_text(memo(words))
                 yield pa.RecordBatch.from_pydict({id_column: part.column("id"), "n_words": pa.array(np.diff(words.first), pa.int64()), "n_tokens": pa.array(tokens, pa.int64())})
 
