@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import bpe, decontaminate, language_model, line_templates, near_duplicates, passages, quality, secret_scan, toxicity, unigram
+from starcast.llm import bpe, decontaminate, language_model, line_templates, merkle, near_duplicates, passages, quality, quality_network, secret_scan, toxicity, unigram, whitening
 
 TOXIC_THRESHOLD = 0.7
+GOOD_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +108,57 @@ def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, each with the document that holds it first."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, grouped by language, with a trial of its proofs.
+
+    Columns: doc_id, leaf, subroot, root, proof_sha256 (digest of the siblings
+    on the path), folded_root and verified. For the trial one document in seven
+    is folded with its ``n_chars`` changed by one, which its proof must reject.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    more = (F.col("n_chars").cast("decimal(20,0)") + 1).alias("n_chars")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaf = merkle.leaf_hash(fields)
+    tried = F.when(altered, merkle.leaf_hash([*fields[:3], more, fields[4]])).otherwise(F.lit(None))
+    found = merkle.manifest(documents, leaf, keep={"tried": tried})
+    folded = merkle.fold_path(F.coalesce("tried", "leaf"), F.col("path"))
+    out = found.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the leading components, scaled to unit variance.
+
+    One row per vector and component: vec_id, component, n (vectors fitted),
+    deviation (of the vector from the mean), whitened, explained (the
+    component's share of the variance) and identity_error (of the whole result).
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(embeddings)
+    whitened = whitening.whiten(embeddings, model)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(whitened)).cast("double").alias("identity_error"),
+    )
+
+
+def network_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled documents of four folds out of five.
+
+    Columns: doc_id, held_out (not learned from), score (0 to 1), predicted
+    (1 from a score of 0.3 on).
+    """
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").filter((fold("doc_id", 5) != 0) & F.col("doc_id").isNotNull())
+    network = quality_network.train(labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("quality")), documents.select(F.col("doc_id").alias("id"), "text"))
+    scored = quality_network.score(documents, network)
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= GOOD_THRESHOLD).cast("int").alias("predicted"))
