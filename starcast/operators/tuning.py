@@ -7,7 +7,7 @@ residual e and population variance v of each level,
 
     RMSE(L)^2 = sum_levels m * (v + (e - S / (n + L))^2) / sum_levels m.
 
-That is one aggregation of each side, then levels x grid small rows, however
+That is one aggregation of each side, then a grid over small sums, however
 many rows the tables hold. Stages run in order: each fixes the chosen penalty
 of the earlier factors.
 """
@@ -79,27 +79,48 @@ def lambda_curve(
     )
     # One row per level on each side; the training side is broadcast when its known size allows.
     stats = lookup_join(hold, train, [factor], "left", sums_rows if sums_rows is not None else MAX_BROADCAST_ROWS + 1)
-    grid = F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1)))
-    points = stats.select(grid.alias("_i"), "_s", "_n", "_m", "_e", "_v", "_missing")
-    # One filler row per grid value keeps every penalty in the result even for
-    # an empty holdout; its nulls and zero count leave the sums unchanged.
-    spark = holdout_residuals.sparkSession
-    filler = spark.range(grid_size).select(
-        F.col("id").cast("int").alias("_i"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [("_s", "double"), ("_n", "bigint")]],
-        F.lit(0).cast("bigint").alias("_m"),
-        *[F.lit(None).cast("double").alias(c) for c in ["_e", "_v"]],
-        F.lit(0).cast("bigint").alias("_missing"),
+    # One empty level keeps every penalty in the result even for an empty holdout.
+    names = ["_s", "_n", "_m", "_e", "_v", "_missing"]
+    filler = holdout_residuals.sparkSession.range(1).select(*[F.lit(v).alias(c) for c, v in zip(names, [0.0, 1, 0, 0.0, 0.0, 0])])
+    return penalty_errors(stats.select(*names).unionByName(filler), [], grid_size, grid_step, unseen_adds_zero)
+
+
+def penalty_errors(
+    levels: DataFrame,
+    keys: list[str],
+    grid_size: int = GRID_SIZE,
+    grid_step: float = GRID_STEP,
+    unseen_adds_zero: bool = False,
+) -> DataFrame:
+    """(*keys, lam, rmse) for each grid value, from one row of statistics per level and ``keys``.
+
+    ``_s`` and ``_n`` are the level's training residual sum and count (null if
+    it has no training row); ``_m``, ``_e`` and ``_v`` the count, mean and
+    population variance of its holdout residuals, ``_missing`` the holdout rows
+    without one. With x = S/n and u = L/(n+L), a level's squared error is
+
+        m * (v + (e-x)^2 + 2u * x(e-x) + u^2 * x^2),
+
+    where only u depends on the penalty and only n on the level. So levels of
+    equal n are added up first, and the grid multiplies the distinct counts,
+    not the levels: a factor may have a level for every user.
+    """
+    x = F.coalesce(F.col("_s") / F.col("_n"), F.lit(0.0))
+    gap, m = F.col("_e") - x, F.col("_m")
+    unseen = F.lit(0) if unseen_adds_zero else F.count_if(F.col("_n").isNull() & (m > 0))
+    alike = levels.groupBy(*keys, "_n").agg(
+        F.sum(m).alias("_rows"),
+        F.sum(m * (F.col("_v") + gap * gap)).alias("_plain"),
+        F.sum(m * x * gap).alias("_cross"),
+        F.sum(m * x * x).alias("_square"),
+        (F.sum("_missing") + unseen).alias("_unscored"),
     )
-    points = points.unionByName(filler).withColumn("lam", F.col("_i") * F.lit(grid_step))
-    effect = F.col("_s") / (F.col("_n") + F.col("lam"))
-    unseen = F.col("_n").isNull() & (F.col("_m") > 0)
-    if unseen_adds_zero:
-        effect, unseen = F.coalesce(effect, F.lit(0.0)), F.lit(False)
-    sq = F.col("_m") * (F.col("_v") + F.pow(F.col("_e") - effect, 2))
-    unscored = F.sum(F.col("_missing")) + F.count_if(unseen)
-    rmse = F.when(unscored > 0, F.lit(None).cast("double")).otherwise(F.sqrt(F.try_divide(F.sum(sq), F.sum("_m"))))
-    return points.groupBy("lam").agg(rmse.cast("double").alias("rmse"))
+    grid = F.explode(F.sequence(F.lit(0), F.lit(grid_size - 1))).alias("_i")
+    points = alike.select("*", grid).withColumn("lam", F.col("_i") * F.lit(grid_step))
+    u = F.coalesce(F.col("lam") / (F.col("_n") + F.col("lam")), F.lit(0.0))
+    error = F.sum(F.col("_plain") + 2 * u * F.col("_cross") + u * u * F.col("_square"))
+    rmse = F.when(F.sum("_unscored") == 0, F.sqrt(F.try_divide(F.greatest(error, F.lit(0.0)), F.sum("_rows"))))
+    return points.groupBy(*keys, "lam").agg(rmse.cast("double").alias("rmse"))
 
 
 def best_lambda(curve: DataFrame) -> tuple[float, float | None]:
