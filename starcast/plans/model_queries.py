@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.stats import round_half_even_exact
+from starcast.operators.backtest import monthly_backtest as backtest
 from starcast.operators.evaluate import holdout_rmse, leaderboard, prediction_summary as summarize_predictions
 from starcast.operators.evaluate import residuals_by, top_rows
 from starcast.operators.split import HOLDOUT, TRAINING, split_strata as strata_table
@@ -207,3 +208,8 @@ def least_reviewed_apps(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     study = CatalogStudy.from_folder(spark, data_dir)
     order = [F.col("reviews").asc_nulls_last(), F.col("row_id").asc()]
     return top_rows(study.side_rows(TRAINING), order, n, ["row_id", "app", "reviews"])
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the rating model on each month's new apps, learned and tuned on earlier months only."""
+    return backtest(CatalogStudy.from_folder(spark, data_dir).clean)

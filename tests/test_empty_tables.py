@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from starcast.plans import catalog_queries, ingest_queries, model_queries, stream_queries
+from starcast.plans import catalog_queries, ingest_queries, model_queries, review_queries, stream_queries
 from starcast.plans.study import CatalogStudy
 
-TABLES = ["app_listings", "listing_lines", "export_files"]
+TABLES = ["app_listings", "listing_lines", "export_files", "app_reviews"]
 
 
 def _queries():
