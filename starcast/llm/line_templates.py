@@ -1,10 +1,11 @@
 """Remove lines that recur across documents, such as licence notes and navigation.
 
-Lines are sorted into the leaves of a shallow tree: by number of words, then by
-their first words, with words that hold a digit taken as variable. Within a leaf
-that many documents reach, a place where no word prevails is variable too. The
-rest is the leaf's template; a line that fits it belongs to it, any other line
-is a template of its own.
+Lines are sorted into the leaves of a tree of fixed depth: by number of words,
+then by their first words. In a leaf that many documents reach, a line has one
+template as it stands and a few more that each leave a short stretch of it
+open, so lines that differ in one name or date share a template, however many
+other lines the leaf holds. Words with a digit are open everywhere, unless they
+make up most of a line: rows of numbers must agree in their numbers.
 
 Copies of a text share all their lines, which says nothing about the lines. Near
 duplicates therefore count as one document and are treated alike.
@@ -13,6 +14,7 @@ duplicates therefore count as one document and are treated alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,43 +24,77 @@ from pyspark.sql import functions as F
 from starcast.llm.membership import key_bitmap, maybe_in
 from starcast.llm.near_duplicates import near_duplicates
 from starcast.llm.words import Words, find_words, mix, slices
-from starcast.session import materialize
+from starcast.operators.joins import lookup_join
+from starcast.session import materialize, materialize_counted
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 10
 """Documents that must hold a template before it is dropped. Near duplicates count once."""
-MIN_FIT = 0.7
-"""Share of a line's words that must be fixed words of the leaf's template."""
+OPEN_SHARE = 4
+"""One in so many words of a line may be open."""
+STRETCHES = 8
+"""Places of the open stretch that are tried, evenly spread behind the first words."""
 _VARIABLE = np.uint64(1)
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Lines(NamedTuple):
+    """The lines that have words: first word and last word + 1, text, number within the text, leaf, and the keys of all words."""
+
+    begin: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+    leaf: np.ndarray
+    keys: np.ndarray
 
 
 def _text_key(id_column: str, text_column: str) -> Column:
     """Equal for rows with equal id and text, whose lines are decided alike."""
-    return F.xxhash64(F.col(id_column).cast("string"), F.col(text_column))
+    return F.xxhash64(F.col(f"`{id_column}`").cast("string"), F.col(f"`{text_column}`"))
 
 
-def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, last word + 1, text and number within the text of each line that has words; and word keys.
-
-    Word keys are hashes, with one value for all words that hold a digit.
-    """
-    digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
-    keys = np.where(digits[words.ends] > digits[words.starts], _VARIABLE, words.hashes)
+def _lines(words: Words, column: pa.Array) -> Lines:
+    """Find the lines of texts. Word keys are hashes, or one value for words with a digit where most words have none."""
+    texts = len(words.first) - 1
+    text = np.repeat(np.arange(texts), np.diff(words.first))
+    # Line breaks are counted on from text to text; those before a text's first byte are taken off.
     breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
-    line = breaks[words.starts]
-    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    offsets = np.frombuffer(column.fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: texts + 1]
+    line = breaks[words.starts] - breaks[offsets - offsets[0]][text]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
-    return np.flatnonzero(new), text, line, keys
-
-
-def _leaves(begin: np.ndarray, end: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Leaf of each line: its number of words and its first words."""
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(line)).astype(np.int64) if len(begin) else begin
+    digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
+    numeric = digits[words.ends] > digits[words.starts]
+    numbers = np.concatenate([[0], np.cumsum(numeric)])
+    mostly_words = np.repeat(2 * (numbers[end] - numbers[begin]) <= end - begin, end - begin)
+    keys = np.where(numeric & mostly_words, _VARIABLE, words.hashes)
     leaf = mix((end - begin).astype(np.uint64) + np.uint64(7))
     for k in range(LEADING_WORDS):
         inside = begin + k < end
         leaf = mix(leaf + np.where(inside, keys[np.minimum(begin + k, len(keys) - 1)] if len(keys) else 0, 0).astype(np.uint64))
-    return leaf
+    return Lines(begin, end, text[begin], line[begin], leaf, keys)
+
+
+def _templates(lines: Lines, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Templates of the chosen lines, as places in ``some`` and keys."""
+    begin, end = lines.begin[some], lines.end[some]
+    place = np.arange(len(lines.keys)) - np.repeat(lines.begin, lines.end - lines.begin)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lines.keys + place.astype(np.uint64) * _PLACE))])
+    whole = lines.leaf[some] + sums[end] - sums[begin]
+    length = (end - begin) // OPEN_SHARE
+    room = end - begin - LEADING_WORDS - length
+    rows, keys, before = [np.arange(len(some))], [mix(whole)], np.full(len(some), -1)
+    for k in range(STRETCHES):
+        start = begin + LEADING_WORDS + k * np.maximum(room, 0) // (STRETCHES - 1)
+        fresh = np.flatnonzero((length > 0) & (room >= 0) & (start != before))
+        a = start[fresh]
+        rows.append(fresh)
+        keys.append(mix(whole[fresh] - (sums[a + length[fresh]] - sums[a])))
+        before = start
+    return np.concatenate(rows), np.concatenate(keys).view(np.int64)
 
 
 def recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -70,68 +106,52 @@ def recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column
     Texts without an id or without words have no such lines.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
-    texts = documents.select(_text_key(id_column, text_column).alias("key"), documents[id_column].alias("id"), documents[text_column].alias("text")).filter("id is not null")
+    text = F.col(f"`{text_column}`")
+    texts = documents.select(_text_key(id_column, text_column).alias("key"), F.xxhash64(text).alias("content"), F.col(f"`{id_column}`").alias("id"), text.alias("text")).filter("id is not null")
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                begin, text, _, keys = _lines(find_words(part.column("text")))
-                leaf = _leaves(begin, np.append(begin[1:], len(keys)), keys)
-                pairs = np.unique(np.stack([text[begin].astype(np.uint64), leaf]), axis=1) if len(begin) else np.zeros((2, 0), np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(pairs[0].astype(np.int64))), pa.array(pairs[1].view(np.int64))], ["id", "leaf"])
+                lines = _lines(find_words(part.column("text")), part.column("text"))
+                pairs = np.unique(np.stack([lines.text.astype(np.uint64), lines.leaf]), axis=1)
+                yield pa.RecordBatch.from_arrays([part.column("content").take(pa.array(pairs[0].astype(np.int64))), pa.array(pairs[1].view(np.int64))], ["content", "leaf"])
 
-    reached = texts.mapInArrow(leaves, f"id {id_type}, leaf bigint").distinct().groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_DOCUMENTS)
-    reached = materialize(reached.select("leaf"))
+    # Exact copies count once from the start; near ones are told apart below, among the texts that matter.
+    reached = texts.select("content", "text").mapInArrow(leaves, "content bigint, leaf bigint").distinct().groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_DOCUMENTS)
     held = documents.sparkSession.sparkContext.broadcast(key_bitmap(reached, "leaf"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                words = find_words(part.column("text"))
-                begin, text, line, keys = _lines(words)
-                end = np.append(begin[1:], len(keys))
-                leaf = _leaves(begin, end, keys)
-                some = np.flatnonzero(maybe_in(held.value, leaf))
-                # Line numbers run on from text to text; the breaks before a text's first byte are taken off.
-                size = np.diff(words.first)
-                offsets = np.frombuffer(part.column("text").fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: len(part) + 1]
-                breaks = np.concatenate([[0], np.cumsum(words.data == 10)])[offsets - offsets[0]]
-                rows = pa.array(text[begin[some]])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("key").take(rows),
-                        part.column("id").take(rows),
-                        pa.array(line[begin[some]] - breaks[text[begin[some]]], pa.int32()),
-                        pa.array(leaf[some].view(np.int64)),
-                        pa.array([keys[a:b].view(np.int64) for a, b in zip(begin[some], end[some])], pa.list_(pa.int64())),
-                    ],
-                    ["key", "id", "line", "leaf", "words"],
-                )
-
-    lines = materialize(texts.mapInArrow(pick, f"key bigint, id {id_type}, line int, leaf bigint, words array<bigint>").join(reached, "leaf", "left_semi"))
-    distinct = lines.groupBy("leaf", "words").agg(F.count("*").alias("n"))
-    places = distinct.select("leaf", "n", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    top = places.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
-    fixed = F.when(2 * F.col("top.n") > F.col("all"), F.col("top.word")).otherwise(F.lit(int(_VARIABLE)))
-    templates = top.select("leaf", "place", fixed.alias("word")).groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("template"))
-    same = F.size(F.filter(F.zip_with("words", "template.word", lambda a, b: (a == b) & (b != int(_VARIABLE))), lambda x: x))
-    odd = F.size(F.filter(F.zip_with("words", "template.word", lambda a, b: (a != b) & (b != int(_VARIABLE))), lambda x: x))
-    fits = (same >= MIN_FIT * F.size("words")) & (odd == 0)
-    named = distinct.join(templates, "leaf").select("leaf", "words", F.when(fits, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "words")).alias("template"))
-    placed = materialize(lines.join(named, ["leaf", "words"]).select("key", "id", "line", "template"))
-    copies = near_duplicates(texts, "id").filter("not kept and id is not null").groupBy("id").agg(F.min("component_id").alias("group"))
-    placed = placed.join(materialize(copies), "id", "left").withColumn("group", F.coalesce("group", "id"))
+                lines = _lines(find_words(part.column("text")), part.column("text"))
+                some = np.flatnonzero(maybe_in(held.value, lines.leaf))
+                at, templates = _templates(lines, some)
+                rows = pa.array(lines.text[some[at]])
+                columns = [part.column(c).take(rows) for c in ("key", "content", "id")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(lines.number[some[at]], pa.int32()), pa.array(templates)], ["key", "content", "id", "line", "template"])
+
+    placed = materialize(texts.mapInArrow(pick, f"key bigint, content bigint, id {id_type}, line int, template bigint"))
+    common = placed.select("template", "content").distinct().groupBy("template").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_DOCUMENTS)
+    common, n_common = materialize_counted(common.select("template"))
+    placed = materialize(lookup_join(placed, common, ["template"], "left_semi", n_common))
+    holders, n_holders = materialize_counted(placed.select("id").distinct())
+    copies = near_duplicates(lookup_join(texts.select("id", "text"), holders, ["id"], "left_semi", n_holders), "id")
+    copies, n_copies = materialize_counted(copies.filter("not kept and id is not null").groupBy("id").agg(F.min("component_id").alias("group")))
+    placed = lookup_join(placed, copies, ["id"], "left", n_copies).withColumn("group", F.coalesce("group", "id"))
     recurring = placed.select("template", "group").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("group").alias("first")).filter(F.col("n") >= MIN_DOCUMENTS)
-    return placed.join(recurring, "template").filter(F.col("group") != F.col("first")).select("key", "line").distinct()
+    recurring, n_recurring = materialize_counted(recurring.select("template", "first"))
+    return lookup_join(placed, recurring, ["template"], "inner", n_recurring).filter(F.col("group") != F.col("first")).select("key", "line").distinct()
 
 
-def drop_recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Take recurring lines out of the texts. All rows and columns stay; ``n_dropped_lines`` is added.
+def drop_recurring_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", count_column: str | None = "n_dropped_lines") -> DataFrame:
+    """Take recurring lines out of the texts. All rows and columns stay; ``count_column`` is added, in place of one of that name.
 
     A text may become empty. Null texts stay null.
     """
-    dropped = recurring_lines(documents, id_column, text_column).groupBy("key").agg(F.collect_set("line").alias("__lines"))
-    joined = documents.withColumn("__key", _text_key(id_column, text_column)).join(dropped.withColumnRenamed("key", "__key"), "__key", "left")
-    kept = F.filter(F.transform(F.split(F.col(text_column), "\n", -1), lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda s: ~F.array_contains("__lines", s["i"]))
-    text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join(kept["x"], "\n"))
-    return joined.select(*[(text if c == text_column else F.col(f"`{c}`")).alias(c) for c in documents.columns], F.coalesce(F.size("__lines"), F.lit(0)).alias("n_dropped_lines"))
+    dropped = recurring_lines(documents, id_column, text_column).groupBy(F.col("key").alias("__key")).agg(F.collect_set("line").alias("__lines"))
+    joined = documents.withColumn("__key", _text_key(id_column, text_column)).join(dropped, "__key", "left")
+    text = F.col(f"`{text_column}`")
+    kept = F.filter(F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda s: ~F.array_contains("__lines", s["i"]))
+    cut = F.when(F.col("__lines").isNull(), text).otherwise(F.array_join(kept["x"], "\n"))
+    columns = [(cut if c == text_column else F.col(f"`{c}`")).alias(c) for c in documents.columns if c != count_column]
+    return joined.select(*columns, *([F.coalesce(F.size("__lines"), F.lit(0)).alias(count_column)] if count_column else []))

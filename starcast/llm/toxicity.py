@@ -213,10 +213,10 @@ def _spelled_out(words: Words) -> list[tuple[int, bytes]]:
     return out
 
 
-def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text", keep: list[str] | None = None, score_column: str = "toxicity") -> DataFrame:
     """Toxicity probability of each whole text, one row per input row.
 
-    Returns the id, the columns named in ``keep`` and ``toxicity`` (0 to 1).
+    Returns the id, or the columns named in ``keep``, and ``score_column`` (0 to 1).
     Null and empty texts count as one harmless word. Ids may be null or repeated.
     """
     names = keep or [id_column]
@@ -238,7 +238,7 @@ def score(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
                     if spelled:
                         np.maximum.at(worst, [i for i, _ in spelled], model.margins([w for _, w in spelled]))
                 out = {c: part.column(i) for i, c in enumerate(names)}
-                yield pa.RecordBatch.from_arrays([*out.values(), pa.array(model.probability(worst), pa.float64())], [*names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*out.values(), pa.array(model.probability(worst), pa.float64())], [*names, score_column])
 
-    schema = source.select(*names).schema.add("toxicity", "double")
+    schema = source.select(*names).schema.add(score_column, "double")
     return source.mapInArrow(run, schema)
