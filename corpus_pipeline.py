@@ -2,7 +2,8 @@
 
 Each stage takes (spark, documents, folder of the tables) and returns a
 DataFrame. All but the last keep the columns of ``documents``. ``run`` writes
-the result of a stage as Parquet and reads it again for the next one.
+the result of a stage as Parquet and reads it again for the next one. More
+columns than the usual ones, whatever their names, are carried along.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from starcast.llm import bpe, decontaminate, line_templates, near_duplicates, queries, toxicity
 from starcast.session import shared_dir
 
+_SCORE = "__toxicity"
+
 
 def _like(documents: DataFrame, source: DataFrame) -> DataFrame:
     """The columns of ``source``; ``n_chars`` follows the text where a stage changed it."""
@@ -22,26 +25,26 @@ def _like(documents: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity is 0.7 or more."""
+    """Drop documents whose toxicity is 0.7 or more. A null or empty text is harmless; a null id matches no label."""
     labelled = queries.labelled_texts(docs, queries.read_table(spark, sf_dir, "labels"), "toxic")
     model = toxicity.train(labelled, texts=docs.select(F.col("doc_id").alias("id"), "text"))
-    scored = toxicity.score(docs, model, keep=docs.columns)
-    return scored.filter(F.col("toxicity") < queries.TOXIC_THRESHOLD).drop("toxicity")
+    scored = toxicity.score(docs, model, keep=docs.columns, score_column=_SCORE)
+    return scored.filter(F.col(_SCORE) < queries.TOXIC_THRESHOLD).drop(_SCORE)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of the texts that recur across documents; every document stays."""
-    return _like(line_templates.drop_recurring_lines(docs), docs)
+    """Take lines out of the texts that recur across documents; every document stays, if need be with an empty text."""
+    return _like(line_templates.drop_recurring_lines(docs, count_column=None), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id. Texts without words stay."""
     groups = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
     return docs.join(groups, docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage. Those without a text or an id stay."""
     found = decontaminate.find_overlaps(docs, queries.read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti")
 
