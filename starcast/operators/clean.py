@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import is_number_text, parse_installs, parse_number, parse_whole
 from starcast.functions.text import installs_letter_or_comma_led, type_has_nan
+from starcast.operators.joins import lookup_join
+from starcast.session import materialize_counted
 from starcast.sources.listings import LISTING_COLUMNS
 
 MALFORMED = "malformed"
@@ -88,12 +90,11 @@ def quarantine(listings: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("_kept"))
         .select(F.col("_kept").alias("row_id"))
     )
-    repeated = (
-        tagged.filter(F.col("reason").isNull())
-        .join(kept_ids, "row_id", "left_anti")
-        .withColumn("reason", F.lit(REPEATED))
-    )
-    return early.unionByName(repeated)
+    # Whole rows are not shuffled to find the repeated ones, only their ids.
+    good = tagged.filter(F.col("reason").isNull())
+    repeated_ids, n_repeated = materialize_counted(good.select("row_id").join(kept_ids, "row_id", "left_anti").distinct())
+    repeated = lookup_join(good, repeated_ids, ["row_id"], "left_semi", n_repeated)
+    return early.unionByName(repeated.withColumn("reason", F.lit(REPEATED)))
 
 
 def cleaning_funnel(listings: DataFrame) -> DataFrame:

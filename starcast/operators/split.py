@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup_join
+from starcast.operators.quantiles import exact_quantiles
 from starcast.session import materialize, materialize_counted
 
 FACTORS = ("category", "installs", "genres")
@@ -32,10 +33,8 @@ TRAINING = "training"
 
 def rating_breaks(df: DataFrame, target: str = "rating") -> list[float]:
     """Exact quantile breaks of ``target`` (linear interpolation), equal ones merged."""
-    row = df.agg(F.percentile(F.col(target), QUANTILES).alias("q")).collect()[0]
-    values = row["q"] if row is not None and row["q"] is not None else []
     merged: list[float] = []
-    for v in values:
+    for v in exact_quantiles(df, target, QUANTILES):
         if not merged or v != merged[-1]:
             merged.append(float(v))
     return merged

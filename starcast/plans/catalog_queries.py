@@ -13,6 +13,7 @@ from starcast.operators.approx import approx_quantiles, frequent_keys
 from starcast.operators.effects import table_from_sums
 from starcast.operators.evaluate import top_rows
 from starcast.operators.ordering import ordinal
+from starcast.operators.splines import smooth_band
 from starcast.plans.study import TARGET, CatalogStudy
 from starcast.plans.tables import write_table
 from starcast.session import materialize, output_dir
@@ -259,3 +260,8 @@ def app_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     renamed = first.join(names.select("app", "canonical_app"), "app", "left").withColumn("app", F.col("canonical_app"))
     write_table(renamed.select(*LISTING_COLUMNS), f"{output_dir(spark, data_dir, 'app_name_resolution')}/clean")
     return names
+
+
+def reviews_installs_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth curve of install tier against review count over all clean apps, with its 95% confidence band."""
+    return smooth_band(CatalogStudy.from_folder(spark, data_dir).clean, "reviews", "installs")

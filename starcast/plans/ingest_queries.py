@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starcast.operators import clean as cleaning
 from starcast.operators.evaluate import leaderboard
 from starcast.operators.ordering import ordinal
-from starcast.operators.split import HOLDOUT, TRAINING
 from starcast.plans.study import TARGET, CatalogStudy
 from starcast.plans.tables import write_table
 from starcast.session import materialize, output_dir
@@ -69,11 +68,9 @@ def run_study(lines: DataFrame, root: str) -> tuple[DataFrame, CatalogStudy, Dat
     Returns the numbered listings, their study and the scored catalog.
     """
     listings = write_table(records_as_listings(ingest(lines, root)), f"{root}/listings")
-    study = CatalogStudy(listings)
-    write_table(study.clean, f"{root}/clean")
+    study = CatalogStudy(listings, clean_path=f"{root}/clean")
     write_table(cleaning.quarantine(listings), f"{root}/quarantine")
-    write_table(study.side_rows(TRAINING), f"{root}/training")
-    write_table(study.side_rows(HOLDOUT), f"{root}/holdout")
+    study.write_sides(f"{root}/split")
     write_table(study.tuning.table(), f"{root}/tuned_lambdas")
     scored = study.refit.transform(study.clean.select("row_id", "app", *study.factors, TARGET))
     return listings, study, write_table(scored, f"{root}/scored")

@@ -22,9 +22,7 @@ from starcast.session import output_dir
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every clean row in the seeded, stratified 10% holdout; writes both sides."""
     study = CatalogStudy.from_folder(spark, data_dir)
-    root = output_dir(spark, data_dir, "holdout_split")
-    write_table(study.side_rows(TRAINING), f"{root}/training")
-    write_table(study.side_rows(HOLDOUT), f"{root}/holdout")
+    study.write_sides(output_dir(spark, data_dir, "holdout_split"))
     return study.split.select(
         "row_id", F.col("stratum").cast("int").alias("stratum"), "side", "moved"
     )

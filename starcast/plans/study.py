@@ -18,7 +18,7 @@ from starcast.operators.split import HOLDOUT, TRAINING, holdout_split, rating_br
 from starcast.operators.tuning import Tuning, level_sums, tune
 from starcast.plans.tables import write_table
 from starcast.session import materialize_counted, run_token, shared_dir
-from starcast.sources.listings import read_listings
+from starcast.sources.listings import listings_path, read_listings
 
 TARGET = "rating"
 
@@ -26,8 +26,9 @@ TARGET = "rating"
 class CatalogStudy:
     """Stages of the rating analysis over one raw listing table."""
 
-    def __init__(self, listings: DataFrame, factors: tuple[str, ...] = FACTORS, seed: int = 1, fraction: float = 0.1):
+    def __init__(self, listings: DataFrame, factors: tuple[str, ...] = FACTORS, seed: int = 1, fraction: float = 0.1, clean_path: str | None = None):
         self.listings = listings
+        self.clean_path = clean_path
         self.factors = factors
         self.seed = seed
         self.fraction = fraction
@@ -43,8 +44,9 @@ class CatalogStudy:
         times) start a new study. ``forget()`` drops the shared studies.
         """
         listings = read_listings(spark, data_dir)
-        files = listings.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        version = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+        # The binary source lists files without reading them, as long as their content is not asked for.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(listings_path(data_dir))
+        version = tuple(sorted(tuple(f) for f in files.select("path", "length", "modificationTime").collect()))
         key = (spark.sparkContext.applicationId, data_dir, version, tuple(sorted(kwargs.items())))
         study = cls._registry.get(key)
         if study is None:
@@ -62,7 +64,7 @@ class CatalogStudy:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean catalog as a Parquet table, so that later steps read only their columns."""
-        return write_table(clean_catalog(self.listings), f"{shared_dir(self.spark)}/clean-{run_token()}")
+        return write_table(clean_catalog(self.listings), self.clean_path or f"{shared_dir(self.spark)}/clean-{run_token()}")
 
     @cached_property
     def breaks(self) -> list[float]:
@@ -86,6 +88,11 @@ class CatalogStudy:
         drawn = self.split.filter(F.col("side") == side).select("row_id", "stratum", "moved", "side")
         return self.clean.join(drawn, "row_id")
 
+    def write_sides(self, path: str) -> None:
+        """Write the training and the holdout table, as the folders ``side=training`` and ``side=holdout``, in one pass."""
+        drawn = self.split.select("row_id", "stratum", "moved", "side")
+        self.clean.join(drawn, "row_id").write.partitionBy("side").parquet(path)
+
     @cached_property
     def mu(self) -> float | None:
         """Mean training rating."""

@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def listings_path(data_dir: str) -> str:
+    """Where a data folder keeps its raw listing table."""
+    return os.path.join(data_dir, "app_listings.parquet")
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listing table (``app_listings``) of a data folder."""
     return read_table(spark, data_dir, "app_listings")
