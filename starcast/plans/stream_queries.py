@@ -27,6 +27,7 @@ CLEAN = (
 )
 DAILY = "category string, day date, listings bigint, rated bigint, mean_rating double"
 LATEST = "app string, row_id bigint, scraped_at timestamp, category string, rating string, reviews string, installs string"
+SCORES = "app string, raters bigint, score double, low bigint, last_rated_at timestamp"
 REPEATED = "app string, records bigint, first_row_id bigint, second_row_id bigint"
 
 
@@ -79,3 +80,11 @@ def stream_repeated_app_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_folder(spark, data_dir, "stream_repeated_app_alerts")
     jobs.repeated_app_alerts(_listings(spark, data_dir), out, f"{out}/_checkpoint").awaitTermination()
     return _result(spark, jobs.repeated_apps(spark, out), REPEATED)
+
+
+def stream_app_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raters and mean stars of every app, kept current as reviews stream in; each user's latest rating counts."""
+    out = _run_folder(spark, data_dir, "stream_app_scores")
+    reviews = jobs.table_stream(spark, f"{data_dir}/app_reviews.parquet", jobs.REVIEW_SCHEMA)
+    jobs.app_scores(reviews, out, f"{out}/_checkpoint").awaitTermination()
+    return _result(spark, jobs.score_table(out).read(spark), SCORES, ["app", "raters", "score", "low", "last_rated_at"])

@@ -27,6 +27,10 @@ LISTING_SCHEMA = StructType(
 LINE_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("line_no", LongType()), StructField("line", StringType())]
 )
+REVIEW_SCHEMA = StructType(
+    [StructField("review_id", LongType()), StructField("user_id", LongType()), StructField("app", StringType())]
+    + [StructField("stars", LongType()), StructField("reviewed_at", TimestampType())]
+)
 RECORD_COLUMNS = ["file_id", "line_no", *SOURCE_FIELDS, "n_fields"]
 # Records arrive at most this late in crawl time; state older than this is dropped.
 LATENESS = "21 days"
@@ -136,6 +140,37 @@ def category_daily_ratings(
     return _start(daily, write, checkpoint, available_now, "update")
 
 
+def score_table(out: str) -> KeyedTable:
+    """Where ``app_scores`` keeps the scores; the latest batch that touched an app has its current one."""
+    return KeyedTable(f"{out}/scores", ["app"], ["scored_in"], "max")
+
+
+def app_scores(reviews: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every app's user score current: of each user and app only the latest star rating counts.
+
+    ``out/ratings`` holds the rating of each user and app, so reviews may come
+    in any order and however late. Each batch scores the apps it rates anew;
+    ``score_table`` reads the scores.
+    """
+    ratings = KeyedTable(f"{out}/ratings", ["user_id", "app"], ["reviewed_at", "review_id"], "max")
+    table = score_table(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ratings.upsert(batch, batch_id)
+        rated = ratings.read(batch.sparkSession).join(batch.select("app").distinct(), "app", "left_semi")
+        scores = rated.groupBy("app").agg(
+            F.count(F.lit(1)).alias("raters"),
+            F.avg("stars").alias("score"),
+            F.count_if(F.col("stars") <= 2).alias("low"),
+            F.max("reviewed_at").alias("last_rated_at"),
+        )
+        table.upsert(scores.withColumn("scored_in", F.lit(batch_id).cast("bigint")), batch_id)
+        batch.unpersist()
+
+    return _start(reviews.filter(F.col("stars").between(1, 5)), write, checkpoint, available_now, "append")
+
+
 def alert_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     """Store a batch's new records and alert the apps whose second distinct record is among them.
 
