@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.stats import round_half_even_exact
 from starcast.operators.backtest import monthly_backtest as backtest
+from starcast.operators.drivers import digits, rating_drivers as drive
 from starcast.operators.evaluate import holdout_rmse, leaderboard, prediction_summary as summarize_predictions
 from starcast.operators.evaluate import residuals_by, top_rows
 from starcast.operators.split import HOLDOUT, TRAINING, split_strata as strata_table
@@ -211,3 +212,12 @@ def least_reviewed_apps(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the rating model on each month's new apps, learned and tuned on earlier months only."""
     return backtest(CatalogStudy.from_folder(spark, data_dir).clean)
+
+
+def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects of seven descriptive columns fitted together, and what each column adds on the holdout."""
+    study = CatalogStudy.from_folder(spark, data_dir)
+    columns = ["category", "installs", "genres", "content_rating", "type", "android_ver"]
+    factors = {c: F.col(c) for c in columns} | {"reviews": digits(F.col("reviews"))}
+    sides = study.split.select("row_id", (F.col("side") == TRAINING).alias("training"))
+    return drive(study.clean.select("row_id", TARGET, "reviews", *columns).join(sides, "row_id"), factors, study.mu or 0.0)
