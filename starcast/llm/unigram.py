@@ -4,6 +4,9 @@ The best segmentation of a word's first characters does not depend on what
 follows. The distinct words of a batch are therefore laid out as a trie, one
 level per byte, and the forward scores are computed once per trie node; the
 count at the node where a word ends is its number of tokens.
+
+Very long words, such as encoded blobs, share no prefixes worth a level per
+byte. An automaton over the pieces walks each of them once.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +25,8 @@ WORD_START = "▁"
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _VALUE = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 _UNKNOWN_PENALTY = 10.0
+LONG_WORD = 400
+"""Bytes from which on a word is counted by itself."""
 
 
 def read_pieces(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.model") -> list[tuple[str, float]]:
@@ -50,9 +56,50 @@ class PrefixCounter:
         self.tables = {k: (np.array([h for h, _ in sorted(v)], np.uint64), np.array([s for _, s in sorted(v)])) for k, v in by_length.items()}
         self.longest = max(by_length)
         self.unknown = min(s for _, s in pieces) - _UNKNOWN_PENALTY
+        self.pieces = pieces
+        self.automaton: ahocorasick.Automaton | None = None
         self.powers = np.array([pow(int(_BASE), k, 1 << 64) for k in range(self.longest + 1)], np.uint64)
 
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one word, keeping only as many forward scores as the longest piece needs."""
+        if self.automaton is None:
+            self.automaton = ahocorasick.Automaton()
+            for piece, score in self.pieces:
+                key = piece.encode().decode("latin-1")
+                self.automaton.add_word(key, (len(key), score))
+            self.automaton.make_automaton()
+        text = (WORD_START.encode() + word).decode("latin-1")
+        ring = max(self.longest, 4) + 1
+        best, count = [0.0] * ring, [0] * ring
+        matches = self.automaton.iter(text)
+        end, found = next(matches, (len(text), None))
+        width = seen = 0
+        for at, character in enumerate(text):
+            if not "\x80" <= character < "\xc0":
+                width, seen = 1 + (character >= "\xc0") + (character >= "\xe0") + (character >= "\xf0"), 0
+            seen += 1
+            steps = []
+            while end == at:
+                steps.append((*found, 1))
+                end, found = next(matches, (len(text), None))
+            if seen == width and all(k != width for k, _, _ in steps):
+                steps.append((width, self.unknown, width))
+            top, tokens = -np.inf, 0
+            for k, gain, n in sorted(steps):
+                total = best[(at + 1 - k) % ring] + gain
+                if total > top:
+                    top, tokens = total, count[(at + 1 - k) % ring] + n
+            best[(at + 1) % ring], count[(at + 1) % ring] = top, tokens
+        return count[len(text) % ring]
+
     def __call__(self, words: list[bytes]) -> np.ndarray:
+        out = np.zeros(len(words), np.int64)
+        long = np.array([len(w) >= LONG_WORD for w in words], bool)
+        out[long] = [self.count_long(w) for w in words if len(w) >= LONG_WORD]
+        out[~long] = self._count_short([w for w in words if len(w) < LONG_WORD])
+        return out
+
+    def _count_short(self, words: list[bytes]) -> np.ndarray:
         words = [WORD_START.encode() + w for w in words]
         out = np.zeros(len(words), np.int64)
         lengths = np.array([len(w) for w in words], np.int64)
