@@ -56,26 +56,27 @@ def _text_key(id_column: str, text_column: str) -> Column:
 
 def _lines(words: Words, column: pa.Array) -> Lines:
     """Find the lines of texts. Word keys are hashes, or one value for words with a digit where most words have none."""
-    texts = len(words.first) - 1
-    text = np.repeat(np.arange(texts), np.diff(words.first))
-    # Line breaks are counted on from text to text; those before a text's first byte are taken off.
-    breaks = np.concatenate([[0], np.cumsum(words.data == 10)])
-    offsets = np.frombuffer(column.fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: texts + 1]
-    line = breaks[words.starts] - breaks[offsets - offsets[0]][text]
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
-    begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(line)).astype(np.int64) if len(begin) else begin
-    digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
-    numeric = digits[words.ends] > digits[words.starts]
-    numbers = np.concatenate([[0], np.cumsum(numeric)])
-    mostly_words = np.repeat(2 * (numbers[end] - numbers[begin]) <= end - begin, end - begin)
-    keys = np.where(numeric & mostly_words, _VARIABLE, words.hashes)
+    # Breaks and digits are few beside words, so they look up their words, not the other way round.
+    offsets = np.frombuffer(column.fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: len(words.first)]
+    breaks = np.flatnonzero(words.data == 10)
+    new = np.zeros(len(words.starts) + 1, bool)
+    new[words.first[:-1]] = True
+    new[np.searchsorted(words.starts, breaks)] = True
+    begin = np.flatnonzero(new[:-1])
+    end = np.append(begin[1:], len(words.starts))[: len(begin)]
+    text = np.searchsorted(words.first, begin, "right") - 1
+    number = np.searchsorted(breaks, words.starts[begin]) - np.searchsorted(breaks, (offsets - offsets[0])[text])
+    digits = np.flatnonzero((words.data >= 48) & (words.data <= 57))
+    numeric = np.unique(np.searchsorted(words.starts, digits, "right") - 1)
+    line = np.searchsorted(begin, numeric, "right") - 1
+    mostly_words = 2 * np.bincount(line, minlength=len(begin)) <= end - begin
+    keys = words.hashes.copy()
+    keys[numeric[mostly_words[line]]] = _VARIABLE
     leaf = mix((end - begin).astype(np.uint64) + np.uint64(7))
     for k in range(LEADING_WORDS):
         inside = begin + k < end
         leaf = mix(leaf + np.where(inside, keys[np.minimum(begin + k, len(keys) - 1)] if len(keys) else 0, 0).astype(np.uint64))
-    return Lines(begin, end, text[begin], line[begin], leaf, keys)
+    return Lines(begin, end, text, number, leaf, keys)
 
 
 def _templates(lines: Lines, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
