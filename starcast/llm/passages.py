@@ -5,6 +5,11 @@ words holds at least one. A run found in several texts links each of them to
 the text that holds it first. The links of two texts are ordered by place; the
 best chains of links, with a cost for gaps, are found with a Fenwick tree, and
 the words along a chain are aligned to measure the passage.
+
+The runs of a passage can lead to several earlier texts that each hold a part
+of it. Where linked runs cover 50 words without a passage being found, whole
+50-word windows are looked up instead: the first text with such a window holds
+all of it.
 """
 
 from __future__ import annotations
@@ -13,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.membership import key_bitmap, maybe_in
 from starcast.llm.words import find_words, slices, windows
-from starcast.session import materialize
+from starcast.operators.joins import MAX_BROADCAST_ROWS
+from starcast.session import materialize, materialize_counted
 
 RUN = 8
 SAMPLE = 16
@@ -131,9 +137,95 @@ def align(a: np.ndarray, b: np.ndarray, found: tuple[int, int, int, int]) -> tup
     return a0 - before, a1 + after, b0 - before, b1 + after, inside + same_before + same_after
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The low three bytes of each word hash, enough to compare words place by place."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
+
+
+def _unpack(data: pa.BinaryScalar) -> np.ndarray:
+    packed = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 3)
+    return np.pad(packed, ((0, 0), (0, 1))).view("<u4")[:, 0]
+
+
+def open_windows(linked: list[tuple[int, int]], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Starts (from, to) of the 50-word windows that linked runs cover and no found passage explains.
+
+    A repeated stretch has a linked run among its first and last ``SAMPLE`` runs
+    and in every such number between, so chains widened by ``SAMPLE - 1`` words
+    cover it. A passage explains a window if it holds all but ``SAMPLE - 1`` of its words.
+    """
+    room = SAMPLE - 1
+    covered: list[list[int]] = []
+    for start, end in sorted((max(0, a - room), b + room) for a, b in linked):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
+    explained = sorted((start - room, end - MIN_WORDS + room + 1) for start, end in found)
+    out = []
+    for start, end in covered:
+        end -= MIN_WORDS - 1
+        for a, b in explained:
+            if a >= end:
+                break
+            if a > start:
+                out.append((start, a))
+            start = max(start, b)
+        if start < end:
+            out.append((start, end))
+    return out
+
+
+def _window_repeats(words: DataFrame, chained: DataFrame, measured: DataFrame, id_type: str) -> DataFrame:
+    """Exact repeats of 50 words or more in the stretches that ``measured`` leaves open, with its columns."""
+    ends = [F.collect_list(F.when(F.col("found") == own, F.struct("start", "end"))).alias(name) for name, own in (("linked", False), ("passages", True))]
+    linked = chained.select("id", F.inline("chains")).select("id", F.col("a0").alias("start"), F.col("a1").alias("end"), F.lit(False).alias("found"))
+    places = linked.unionByName(measured.select("id", "start", "end", F.lit(True).alias("found"))).groupBy("id").agg(*ends)
+
+    def left_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k, (runs, known) in enumerate(zip(batch.column("linked").to_pylist(), batch.column("passages").to_pylist())):
+                rows += [(k, a, b) for a, b in open_windows([(x["start"], x["end"]) for x in runs], [(x["start"], x["end"]) for x in known])]
+            at, first, last = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at, pa.int64())), pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["id", "first", "last"])
+
+    stretches, n = materialize_counted(places.mapInArrow(left_open, f"id {id_type}, first int, last int"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, (data, first, last) in enumerate(zip(batch.column("words"), batch.column("first").to_pylist(), batch.column("last").to_pylist())):
+                keys = windows(_unpack(data)[first : last + MIN_WORDS - 1].astype(np.uint64), MIN_WORDS)
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.full(len(keys), k))), pa.array(np.arange(first, first + len(keys)), pa.int32()), pa.array(keys.view(np.int64))], ["id", "at", "window"])
+
+    wanted = materialize(words.join(F.broadcast(stretches) if n <= MAX_BROADCAST_ROWS else stretches, "id").select("id", "words", "first", "last").mapInArrow(hashed, f"id {id_type}, at int, window bigint"))
+    held = words.sparkSession.sparkContext.broadcast(key_bitmap(wanted, "window"))
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, data in enumerate(batch.column("words")):
+                keys = windows(_unpack(data).astype(np.uint64), MIN_WORDS)
+                at = np.flatnonzero(maybe_in(held.value, keys))
+                if len(at):
+                    yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.full(len(at), k))), pa.array(at, pa.int32()), pa.array(keys[at].view(np.int64))], ["id", "at", "window"])
+
+    firsts = words.select("id", "words").mapInArrow(holders, f"id {id_type}, at int, window bigint").groupBy("window").agg(F.min(F.struct("id", "at")).alias("source"))
+    repeats = wanted.join(firsts, "window").filter(F.col("id") != F.col("source.id")).select("id", "at", F.col("source.id").alias("source_id"), (F.col("source.at") - F.col("at")).alias("shift"))
+    # Windows that follow each other in both texts form one passage.
+    number = F.row_number().over(Window.partitionBy("id", "source_id", "shift").orderBy("at"))
+    joined = repeats.withColumn("run", F.col("at") - number).groupBy("id", "source_id", "shift", "run").agg(F.min("at").alias("start"), (F.max("at") + MIN_WORDS).alias("end"))
+    return joined.select("id", "source_id", "start", "end", (F.col("start") + F.col("shift")).alias("source_start"), (F.col("end") - F.col("start")).alias("n_same"))
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of 50 words or more that a text shares with an earlier one, 80 % of the words agreeing.
 
+    Where 50 words or more stand word for word in a text with a smaller id, a
+    passage holds them, but for at most 15 words next to another passage. A
+    passage with changed words is sure to be seen if 23 words in a row are
+    unchanged and also held by no text before the source; with changes closer
+    together it can be missed.
+
     Columns: the id, ``start`` and ``end`` (words of the passage in the text,
     end exclusive), ``source_id``, ``source_start`` (where the passage stands in
     the text that holds it first, by id) and ``n_same`` (agreeing words). Texts
@@ -177,7 +269,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
             batch = batch.filter(pa.array(maybe_in(held.value, batch.column("key").to_numpy())))
             for part in slices(batch):
                 words = find_words(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([words.hashes[a:b].astype(np.uint32).tobytes() for a, b in zip(words.first[:-1], words.first[1:])], pa.binary())], ["id", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([_pack(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])], pa.binary())], ["id", "words"])
 
     words = materialize(texts.withColumn("key", F.xxhash64("id")).mapInArrow(word_hashes, f"id {id_type}, words binary").dropDuplicates(["id"]))
     sides = chained.join(words, "id").join(words.select(F.col("id").alias("source_id"), F.col("words").alias("source_words")), "source_id")
@@ -186,7 +278,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
         for batch in batches:
             rows, found = [], []
             for k, (x, y, own) in enumerate(zip(batch.column("words"), batch.column("source_words"), batch.column("chains").to_pylist())):
-                a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+                a, b = _unpack(x), _unpack(y)
                 covered: list[tuple[int, int]] = []
                 for c in own:
                     if any(s <= c["a0"] and c["a1"] <= e for s, e in covered):
@@ -199,5 +291,5 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
             columns = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([*batch.select(["id", "source_id"]).take(pa.array(rows, pa.int64())).columns, *(pa.array(c, pa.int32()) for c in columns)], ["id", "source_id", "start", "end", "source_start", "n_same"])
 
-    measured = sides.select("id", "source_id", "words", "source_words", "chains").mapInArrow(measure, f"id {id_type}, source_id {id_type}, start int, end int, source_start int, n_same int")
-    return measured.select(F.col("id").alias(id_column), "start", "end", "source_id", "source_start", "n_same")
+    measured = materialize(sides.select("id", "source_id", "words", "source_words", "chains").mapInArrow(measure, f"id {id_type}, source_id {id_type}, start int, end int, source_start int, n_same int"))
+    return measured.unionByName(_window_repeats(words, chained, measured, id_type)).select(F.col("id").alias(id_column), "start", "end", "source_id", "source_start", "n_same")
