@@ -210,11 +210,11 @@ def _window_repeats(words: DataFrame, chained: DataFrame, measured: DataFrame, i
                     yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(np.full(len(at), k))), pa.array(at, pa.int32()), pa.array(keys[at].view(np.int64))], ["id", "at", "window"])
 
     firsts = words.select("id", "words").mapInArrow(holders, f"id {id_type}, at int, window bigint").groupBy("window").agg(F.min(F.struct("id", "at")).alias("source"))
-    repeats = wanted.join(firsts, "window").filter(F.col("id") != F.col("source.id")).select("id", "at", F.col("source.id").alias("source_id"), (F.col("source.at") - F.col("at")).alias("shift"))
-    # Windows that follow each other in both texts form one passage.
-    number = F.row_number().over(Window.partitionBy("id", "source_id", "shift").orderBy("at"))
-    joined = repeats.withColumn("run", F.col("at") - number).groupBy("id", "source_id", "shift", "run").agg(F.min("at").alias("start"), (F.max("at") + MIN_WORDS).alias("end"))
-    return joined.select("id", "source_id", "start", "end", (F.col("start") + F.col("shift")).alias("source_start"), (F.col("end") - F.col("start")).alias("n_same"))
+    repeats = wanted.join(firsts, "window").filter(F.col("id") != F.col("source.id")).select("id", "at", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at"))
+    # Windows that follow each other form one passage, also where a text repeats a phrase and its windows all lead to one place.
+    number = F.row_number().over(Window.partitionBy("id", "source_id").orderBy("at"))
+    joined = repeats.withColumn("run", F.col("at") - number).groupBy("id", "source_id", "run").agg(F.min("at").alias("start"), (F.max("at") + MIN_WORDS).alias("end"), F.min_by("source_at", "at").alias("source_start"))
+    return joined.select("id", "source_id", "start", "end", "source_start", (F.col("end") - F.col("start")).alias("n_same"))
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
