@@ -81,7 +81,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_column: str = "
 
     Columns: both ids, ``start`` (first word of the passage in the text),
     ``n_words`` and ``n_same`` (words that agree). A passage counts from 13
-    words on, or the whole item if that is shorter, when 80 % agree in place.
+    words on, or a whole item of 12, when 80 % agree in place. Items of 5 to 11
+    words must occur word for word somewhere; shorter ones are not looked for.
     Texts and items without words or id give no rows; rows repeated with the
     same id count once. The seeds of the texts pass a bitmap of fixed size
     before they are shuffled.
