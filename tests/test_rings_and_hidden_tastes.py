@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starcast.operators.hidden_tastes import fit_hidden_tastes
+from starcast.operators.hidden_tastes import fit_hidden_tastes, taste_errors
 from starcast.operators.rings import review_rings
 from starcast.plans import review_queries
 from starcast.session import OUTPUT_KEY
@@ -111,6 +111,15 @@ def test_numbers_of_apps_and_users_equal_separate_fits(spark):
             np.testing.assert_allclose([got[k] for k in want], [want[k] for k in want], atol=1e-8)
 
 
+def test_no_ratings_and_unknown_users(spark):
+    schema = "user_id long, app string, residual double, held_out boolean"
+    none = spark.createDataFrame([], schema)
+    tastes = fit_hidden_tastes(none, penalties=(1.0,), rounds=1)
+    assert [tuple(r) for r in taste_errors(none, tastes, (1.0,)).orderBy("penalty").collect()] == [(0.0, None, None), (1.0, None, None)]
+    new = spark.createDataFrame([(1, "a", 2.0, True)], schema)
+    assert [tuple(r) for r in taste_errors(new, tastes, (1.0,)).orderBy("penalty").collect()] == [(0.0, None, 2.0), (1.0, None, 2.0)]
+
+
 def test_hidden_tastes_of_a_folder(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.01")
     spark.conf.set(OUTPUT_KEY, f"{scratch}/hidden")
