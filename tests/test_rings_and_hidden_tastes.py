@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starcast.operators import hidden_tastes
 from starcast.operators.hidden_tastes import fit_hidden_tastes, taste_errors
 from starcast.operators.rings import review_rings
 from starcast.plans import review_queries
@@ -120,6 +121,21 @@ def test_no_ratings_and_unknown_users(spark):
     assert [tuple(r) for r in taste_errors(new, tastes, (1.0,)).orderBy("penalty").collect()] == [(0.0, None, 2.0), (1.0, None, 2.0)]
 
 
+def test_numbers_joined_by_a_shuffle_in_small_steps(spark, monkeypatch):
+    """The same numbers when they are too many to send to every task and a user's ratings are summed up in several steps."""
+    rng = random.Random(7)
+    ratings = [(u, f"app{a}", rng.gauss(0, 1)) for u in range(12) for a in rng.sample(range(15), 8)]
+    monkeypatch.setattr(hidden_tastes, "MAX_BROADCAST", 0)
+    monkeypatch.setattr(hidden_tastes, "ROWS", 3)
+    found = fit_hidden_tastes(spark.createDataFrame(ratings, "user_id long, app string, residual double"), penalties=(2.0,), rounds=2)
+    users, apps = plain_fit(ratings, 2.0, rounds=2)
+    for table, key, want in ((found.users, "user_id", users), (found.apps, "app", apps)):
+        got = {r[key]: r.numbers for r in table.collect()}
+        assert len(got) == table.count() == len(want)
+        for k in want:
+            np.testing.assert_allclose(got[k], want[k], rtol=1e-8, atol=1e-10)
+
+
 def test_hidden_tastes_of_a_folder(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.01")
     spark.conf.set(OUTPUT_KEY, f"{scratch}/hidden")
