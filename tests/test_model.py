@@ -2,14 +2,15 @@
 
 import math
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from starcast.operators.effects import fit
+from starcast.operators.effects import alike, fit
 from starcast.operators.ordering import ordinal
 from starcast.operators.split import holdout_split
-from starcast.operators.tuning import lambda_curve
+from starcast.operators.tuning import added_effect, lambda_curve, tune
 from starcast.operators.effects import residuals_after
 from starcast.operators.clean import clean_catalog
 from starcast.sources.listings import read_listings
@@ -102,3 +103,24 @@ def test_ordinal_is_dense_and_ordered(spark):
     got = [r.row_id for r in sorted(out, key=lambda r: r.position)]
     want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
     assert got == want and sorted(r.position for r in out) == list(range(1, 400))
+
+
+def test_rows_that_are_alike_are_fitted_as_one(spark):
+    """Tuning and an added effect are the same for rows and for equal rows counted together, levels without training rows included."""
+    rng = random.Random(4)
+    rows = [(rng.choice([3.5, 4.0, 4.1, 4.7]), rng.choice(["a", "b", None]), rng.randrange(3), rng.choice("xyz"), rng.choice(["Teen", None]), rng.random() < 0.8) for _ in range(600)]
+    rows += [(4.0, "a", 1, "x", "new", False)]
+    table = spark.createDataFrame(rows, "rating double, category string, installs long, genres string, content_rating string, training boolean")
+    cells = alike(table, table.columns)
+    assert cells.count() < len(set(rows)) + 1 < len(rows)
+    found = []
+    for data in (table, cells):
+        sides = data.filter("training"), data.filter("not training")
+        tuned = tune(*sides)
+        added = sorted((tuple(r) for r in added_effect(*sides, tuned.model, "content_rating").collect()), key=str)
+        found.append(([s.lam for s in tuned.stages], [s.rmse for s in tuned.stages], added))
+    assert found[0][0] == found[1][0]
+    np.testing.assert_allclose(found[0][1], found[1][1], rtol=1e-12)
+    for one, other in zip(found[0][2], found[1][2], strict=True):
+        assert one[:2] == other[:2]
+        np.testing.assert_allclose(one[2:], other[2:], rtol=1e-9, atol=1e-12)
