@@ -5,7 +5,7 @@ numbers. The number of a line is rebuilt from where its split starts in the
 file and its position inside the split: splits of one file are ordered by
 their starting byte, the rows of earlier splits are counted, and the
 position inside a split comes from a row id that grows by one per row. The
-rows with their ids are materialized once so every later use sees the same
+rows with their ids are stored once so every later use sees the same
 numbering. Lines are split on newline only, so a trailing carriage return
 stays on the line, as the line parser expects.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup_join
-from starcast.session import materialize
+from starcast.session import store
 
 
 def read_export_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def read_export_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     ``file_id`` is a 64-bit hash of the file path, so no step ranks all files.
     """
-    raw = materialize(
+    raw = store(
         spark.read.option("lineSep", "\n")
         .text(paths)
         .select(
