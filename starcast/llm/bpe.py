@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from starcast.llm.words import find_words, slices
 
 _END = "\x00"
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 60_000
+"""Words, and four times as many pairs of tokens, that a worker remembers: a few dozen MB."""
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +117,7 @@ class WordBpe:
                 key = before * size + token
                 good = fits.get(key)
                 if good is None:
-                    if len(fits) > 1_000_000:
+                    if len(fits) > 4 * _KEPT_WORDS:
                         fits.clear()
                     good = fits[key] = self._compatible(before, token)
                 if not good:
