@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +27,10 @@ from pyspark.sql import DataFrame
 from starcast.llm.words import find_words, slices
 
 _END = "\x00"
-_KEPT_WORDS = 60_000
-"""Words, and four times as many pairs of tokens, that a worker remembers: a few dozen MB."""
+_BREAK = "\n"
+"""Stands between words that are split together; no word holds it."""
+_KEPT = 1 << 18
+"""Pieces of words, and as many pairs of tokens, that a worker remembers: a few dozen MB."""
 
 
 @lru_cache(maxsize=1)
@@ -53,7 +56,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names |= {i: t for t, i in self.special.items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pieces = regex.compile(split["pattern"]["Regex"])
+        self.pieces = regex.compile(f"(?:{split['pattern']['Regex']})|{_BREAK}")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.automaton = ahocorasick.Automaton()
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
@@ -75,8 +78,11 @@ class WordBpe:
             self.automaton.add_word(key, (k, len(key)))
         self.automaton.make_automaton()
         self.fits: dict[int, bool] = {}
-        self.words: dict[bytes, tuple[int, str, str]] = {}
         self.characters = _byte_characters()
+        names = [self.names.get(i, "") for i in range(max(self.names) + 1)]
+        self.id_texts = pa.array([f" {i}" for i in range(len(names))], pa.large_string())
+        self.name_texts = pa.array([f" {name}" for name in names], pa.large_string())
+        self.forget()
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether no merge would join or cut across the border of two tokens.
@@ -117,7 +123,7 @@ class WordBpe:
                 key = before * size + token
                 good = fits.get(key)
                 if good is None:
-                    if len(fits) > 4 * _KEPT_WORDS:
+                    if len(fits) > _KEPT:
                         fits.clear()
                     good = fits[key] = self._compatible(before, token)
                 if not good:
@@ -129,37 +135,66 @@ class WordBpe:
             end = back[end]
         return out[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of any text."""
-        out: list[int] = []
-        characters = self.characters
+    def split(self, text: str) -> list[str | int]:
+        """The pre-tokens and line breaks of a text, and the ids of the special tokens in it."""
+        out: list[str | int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
                 out.append(self.special[part])
-                continue
-            plain = part.lower() if part.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-            for piece in self.pieces.findall(plain):
-                out += self.encode_piece("".join([characters[b] for b in piece.encode()]))
+            else:
+                # Each letter is lowered by itself, so a sigma never takes its form for word ends.
+                out += self.pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return out
 
+    def forget(self) -> None:
+        """Give back the memory of kept pieces; a worker process outlives its task."""
+        self.fits.clear()
+        self.known: dict[str | int, int] = {_BREAK: 0}
+        self.known_ids = array("i")
+        self.known_ends = array("i", [0, 0])
+
+    def encode_pieces(self, pieces: list[str | int]) -> pa.ListArray:
+        """Ids of each piece that ``split`` gives (none for a line break); a piece is encoded when first met."""
+        if len(self.known) > _KEPT:
+            self.forget()
+        known = self.known
+        for piece in set(pieces).difference(known):
+            ids = [piece] if isinstance(piece, int) else self.encode_piece(piece.encode().decode("latin-1").translate(self.characters))
+            known[piece] = len(known)
+            self.known_ids.extend(ids)
+            self.known_ends.append(len(self.known_ids))
+        lists = pa.ListArray.from_arrays(np.array(self.known_ends, np.int32), np.array(self.known_ids, np.int32))
+        return lists.take(pa.array(np.fromiter(map(known.__getitem__, pieces), np.int32, len(pieces))))
+
+    def encode_words(self, words: list[bytes]) -> pa.ListArray:
+        """Ids of each word; words hold no ASCII white space."""
+        if not words:
+            return pa.array([], pa.list_(pa.int32()))
+        pieces = self.split(_BREAK.encode().join(words).decode("utf-8", "replace"))
+        breaks = [i for i, piece in enumerate(pieces) if piece == _BREAK]
+        encoded = self.encode_pieces(pieces)
+        return pa.ListArray.from_arrays(_ends(encoded)[[0, *breaks, len(pieces)]].astype(np.int32), encoded.flatten())
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of any text."""
+        return self.encode_pieces(self.split(text)).flatten().to_pylist()
+
     def decode(self, ids: list[int]) -> str:
         """Token texts joined by spaces, as a vocabulary file without a decoder defines it."""
         return " ".join([self.names[i] for i in ids])
 
-    def forget(self) -> None:
-        """Give back the memory of kept words; a worker process outlives its task."""
-        self.words.clear()
-        self.fits.clear()
 
-    def word(self, word: bytes) -> tuple[int, str, str]:
-        """Number of ids of a word, the ids and the decoded text, each led by a space."""
-        got = self.words.get(word)
-        if got is None:
-            if len(self.words) >= _KEPT_WORDS:
-                self.words.clear()
-            ids = self.encode(word.decode("utf-8", "replace"))
-            got = self.words[word] = (len(ids), "".join([f" {i}" for i in ids]), "".join([f" {self.names[i]}" for i in ids]))
-        return got
+def _ends(lists: pa.ListArray) -> np.ndarray:
+    """Where each list ends among the values of all, after a zero."""
+    return np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
+
+
+def _digests(tokens: pa.LargeStringArray, ends: np.ndarray) -> list[str]:
+    """SHA-256 of the tokens of each text, end to end without the first space; ``ends`` as from ``_ends``."""
+    _, offsets, data = tokens.buffers()
+    at = np.frombuffer(offsets, np.int64)[ends].tolist() if len(tokens) else [0] * len(ends)
+    held = memoryview(data if data is not None else b"")
+    return [hashlib.sha256(held[a + 1 : b]).hexdigest() for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -179,9 +214,10 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
     Columns: the id, ``n_tokens``, ``ids`` (array of int, if ``with_ids``), and
     the SHA-256 of the ids (decimal, joined by a space) and of the decoded text.
     Null and empty texts have no ids; ids may be null or repeated. The text is
-    cut at ASCII white space, which no token crosses, so each distinct word is
-    encoded once per worker. ``vocabulary`` is the content of the file, which is
-    of fixed size and travels with the job.
+    cut at ASCII white space, which no token crosses. The distinct words of a few
+    MB of text are split together, and a piece that many of them share, such as a
+    word with and without a comma, is encoded once. ``vocabulary`` is the content
+    of the file, which is of fixed size and travels with the job.
     """
     held = documents.sparkSession.sparkContext.broadcast(vocabulary)
     id_type = documents.schema[id_column].dataType.simpleString()
@@ -193,22 +229,15 @@ def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "do
             for part in slices(batch, "text"):
                 words = find_words(part.column("text"), lower=False)
                 _, at, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-                data = words.data
-                known = [encoder.word(data[s:e].tobytes()) for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-                counts = np.array([k[0] for k in known] or [0], np.int64)
-                id_texts, decoded = [k[1] for k in known], [k[2] for k in known]
-                n = words.per_text(counts[back]) if len(back) else np.zeros(len(part), np.int64)
-                columns: list[list] = [[], [], []]
-                for i in range(len(part)):
-                    own = back[words.first[i] : words.first[i + 1]].tolist()
-                    ids = "".join([id_texts[k] for k in own])[1:]
-                    columns[0].append(np.fromstring(ids, np.int32, sep=" ") if with_ids else None)
-                    columns[1].append(hashlib.sha256(ids.encode()).hexdigest())
-                    columns[2].append(hashlib.sha256("".join([decoded[k] for k in own])[1:].encode()).hexdigest())
-                out = {id_column: part.column("id"), "n_tokens": pa.array(n, pa.int64())}
+                data = words.data.tobytes()
+                known = encoder.encode_words([data[s:e] for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+                encoded = known.take(pa.array(back))
+                ids, ends = encoded.flatten(), _ends(encoded)[words.first]
+                out = {id_column: part.column("id"), "n_tokens": pa.array(np.diff(ends), pa.int64())}
                 if with_ids:
-                    out["ids"] = pa.array(columns[0], pa.list_(pa.int32()))
-                out |= {"ids_sha256": pa.array(columns[1], pa.string()), "decoded_sha256": pa.array(columns[2], pa.string())}
+                    out["ids"] = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+                for column, texts in (("ids_sha256", encoder.id_texts), ("decoded_sha256", encoder.name_texts)):
+                    out[column] = pa.array(_digests(texts.take(ids), ends), pa.string())
                 yield pa.RecordBatch.from_pydict(out)
         encoder.forget()
 
